@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgraph.operators import basket, projection
-from shelfgraph.plans import retail
+from shelfgraph.plans import analyses, retail
 from shelfgraph.plans.graph import load_graph
 from shelfgraph.sources.parquet import read_input
 
@@ -151,3 +151,38 @@ def project_resale_graph(spark: SparkSession, base_dir: str) -> DataFrame:
 def node_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
     g = load_graph(spark, base_dir)
     return projection.node_degrees(g.purchase_nodes, g.purchase_projection)
+
+
+# ---------------------------------------------------------------- PageRank and similarity
+
+
+def pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.pagerank_top_products(load_graph(spark, base_dir))
+
+
+def pagerank_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.pagerank_scores(load_graph(spark, base_dir))
+
+
+def pagerank_fixed_point(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.pagerank_fixed_point(load_graph(spark, base_dir))
+
+
+def pagerank_top_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.pagerank_top_per_category(load_graph(spark, base_dir))
+
+
+def node_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.node_similarity(load_graph(spark, base_dir))
+
+
+def similar_nodes_top10(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.similar_nodes_top10(load_graph(spark, base_dir))
+
+
+def adamic_adar(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.adamic_adar(load_graph(spark, base_dir))
+
+
+def adamic_adar_per_node(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.adamic_adar_per_node(load_graph(spark, base_dir))
