@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfgraph.operators import louvain as lv
+from shelfgraph.operators import nearest as geo_nearest
 from shelfgraph.operators import pagerank as pr
+from shelfgraph.operators import paths
 from shelfgraph.operators import similarity as sim
-from shelfgraph.plans.graph import RetailGraph
+from shelfgraph.plans import retail
+from shelfgraph.plans.graph import EDGE_ENDS, NODE_KEYS, RetailGraph
 
 # ---------------------------------------------------------------- PageRank
 
@@ -113,3 +117,134 @@ def adamic_adar_per_node(g: RetailGraph, k: int = 10) -> DataFrame:
         F.col("id2").alias("other_id"),
         "score",
     )
+
+
+# ---------------------------------------------------------------- proximity
+
+NEIGHBOUR_RECORD = ["customer_id", "location_id", "latitude", "longitude", "distance", "reason"]
+
+
+def located_customers(g: RetailGraph) -> DataFrame:
+    """LOCATED_AT edges with customer names and location coordinates."""
+    return retail.located_customers(g.located_at, g.customers, g.location_nodes)
+
+
+def nearest_customers(g: RetailGraph, k: int = 5) -> DataFrame:
+    """For each located customer and location, the ``k`` nearest other customers, one row each."""
+    points = located_customers(g)
+    near = geo_nearest.nearest(points, k=k)
+    who = points.select("customer_id", "location_id", "customer_name", "latitude", "longitude")
+    return near.join(who, ["customer_id", "location_id"]).select(
+        "customer_id",
+        "customer_name",
+        "location_id",
+        F.col("latitude").alias("c_latitude"),
+        F.col("longitude").alias("c_longitude"),
+        "rank",
+        "neighbor_id",
+        "neighbor_location_id",
+        "neighbor_latitude",
+        "neighbor_longitude",
+        "distance",
+        F.lit("proximity").alias("reason"),
+    )
+
+
+def nearest_customers_nested(g: RetailGraph, k: int = 5) -> DataFrame:
+    """Nearest customers as one row per customer and location with an ordered list."""
+    flat = nearest_customers(g, k)
+    record = F.struct(
+        F.col("rank").alias("_rank"),
+        F.col("neighbor_id").alias("customer_id"),
+        F.col("neighbor_location_id").alias("location_id"),
+        F.col("neighbor_latitude").alias("latitude"),
+        F.col("neighbor_longitude").alias("longitude"),
+        "distance",
+        "reason",
+    )
+    grouped = flat.groupBy("customer_id", "customer_name", "location_id", "c_latitude", "c_longitude").agg(
+        F.array_sort(F.collect_list(record)).alias("_list")
+    )
+    return grouped.select(
+        "customer_id",
+        "customer_name",
+        "location_id",
+        "c_latitude",
+        "c_longitude",
+        F.transform("_list", lambda r: F.struct(*[r[c].alias(c) for c in NEIGHBOUR_RECORD])).alias(
+            "nearest_customers"
+        ),
+    )
+
+
+# ---------------------------------------------------------------- paths
+
+PATH_EDGE_TYPES = ("PURCHASED", "CONSUMED", "SOLD_TO", "LOCATED_AT")
+
+
+def typed_graph(g: RetailGraph, edge_types=PATH_EDGE_TYPES) -> tuple[DataFrame, DataFrame]:
+    """``(label, id)`` of all nodes and both directions of the chosen edge types."""
+    nodes = None
+    for label, df in g.node_tables().items():
+        part = df.select(F.lit(label).alias("label"), F.col(NODE_KEYS[label]).alias("id"))
+        nodes = part if nodes is None else nodes.unionByName(part)
+    tables = g.edge_tables(with_bought_together="BOUGHT_TOGETHER" in edge_types)
+    edges = paths.undirected_edges([(tables[t], t, *EDGE_ENDS[t]) for t in edge_types])
+    return nodes, edges
+
+
+def shortest_path(g: RetailGraph, source: str = "232", target: str = "233") -> DataFrame:
+    """Smallest fewest-edge path between two customers over all edge types."""
+    nodes, edges = typed_graph(g)
+    return paths.shortest_path(nodes, edges, ("Customer", source), ("Customer", target))
+
+
+def hop_distances(g: RetailGraph, source: str = "232") -> DataFrame:
+    """Hop distance from one customer to every node connected to it."""
+    nodes, edges = typed_graph(g)
+    return paths.hop_distances(nodes, edges, ("Customer", source))
+
+
+def resale_path(g: RetailGraph, source: str = "232", target: str = "233") -> DataFrame:
+    """Smallest shortest chain of resales between two customers, ignoring direction."""
+    nodes, edges = typed_graph(g, ("SOLD_TO",))
+    nodes = nodes.filter(F.col("label") == "Customer")
+    return paths.shortest_path(nodes, edges, ("Customer", source), ("Customer", target)).select(
+        "step", "id", "via_type"
+    )
+
+
+# ---------------------------------------------------------------- communities
+
+
+def _node_key(label: str, node_id: str):
+    return F.struct(F.col(label).alias("label"), F.col(node_id).alias("id"))
+
+
+def louvain(g: RetailGraph, **options) -> DataFrame:
+    """Communities of all customers over the undirected resale graph."""
+    nodes = g.customers.select(F.col("customer_id").alias("node"))
+    edges = g.resale_projection.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "weight")
+    members, q = lv.louvain(nodes, edges, **options)
+    return members.select(
+        F.col("node").alias("customer_id"),
+        F.col("community").alias("community_id"),
+        F.col("size").cast("long").alias("community_size"),
+        F.lit(q).cast("double").alias("modularity"),
+    )
+
+
+def louvain_purchase_communities(g: RetailGraph, **options) -> DataFrame:
+    """Communities of customers and products over the purchase graph."""
+    nodes = g.purchase_nodes.select(_node_key("label", "id").alias("node"))
+    edges = g.purchase_projection.select(
+        _node_key("src_label", "src_id").alias("src"), _node_key("dst_label", "dst_id").alias("dst"), "weight"
+    )
+    members, q = lv.louvain(nodes, edges, **options)
+    return members.select(
+        F.col("node.label").alias("label"),
+        F.col("node.id").alias("id"),
+        F.col("community.label").alias("community_label"),
+        F.col("community.id").alias("community_id"),
+        F.lit(q).cast("double").alias("modularity"),
+    )

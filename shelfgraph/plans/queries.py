@@ -95,8 +95,7 @@ def located_at_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def located_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = load_graph(spark, base_dir)
-    return retail.located_customers(g.located_at, g.customers, g.location_nodes)
+    return analyses.located_customers(load_graph(spark, base_dir))
 
 
 def bought_together_edges(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -186,3 +185,40 @@ def adamic_adar(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def adamic_adar_per_node(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyses.adamic_adar_per_node(load_graph(spark, base_dir))
+
+
+# ---------------------------------------------------------------- proximity
+
+
+def nearest_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.nearest_customers(load_graph(spark, base_dir))
+
+
+def nearest_customers_nested(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.nearest_customers_nested(load_graph(spark, base_dir))
+
+
+# ---------------------------------------------------------------- paths
+
+
+def shortest_path(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.shortest_path(load_graph(spark, base_dir))
+
+
+def hop_distances(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.hop_distances(load_graph(spark, base_dir))
+
+
+def resale_path(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.resale_path(load_graph(spark, base_dir))
+
+
+# ---------------------------------------------------------------- communities
+
+
+def louvain(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.louvain(load_graph(spark, base_dir))
+
+
+def louvain_purchase_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.louvain_purchase_communities(load_graph(spark, base_dir))

@@ -38,10 +38,15 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint so plans stay short in loops.
+    """Write ``df`` to a fresh Parquet folder below the shared root and read it back.
 
-    The checkpoint lives in the shared folder, so it survives the loss of the
-    executor that computed it.
+    Loops use this to keep plans short. A written table survives the loss of
+    the executor that computed it, and, unlike ``Dataset.checkpoint``, which
+    carries the size estimate of the plan it replaced, the read-back table is
+    sized from its files. Inner-join estimates multiply, so inherited
+    estimates would otherwise compound across iterations.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/shelfgraph-lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
