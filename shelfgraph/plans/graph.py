@@ -122,6 +122,11 @@ class RetailGraph:
             ),
         )
 
+    def with_tables(self, tables: dict[str, DataFrame]) -> "RetailGraph":
+        """Use already built tables (by label or edge type) instead of deriving them."""
+        self._cache.update(tables)
+        return self
+
     def node_tables(self) -> dict[str, DataFrame]:
         return {
             "Customer": self.customers,

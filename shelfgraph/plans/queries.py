@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgraph.operators import basket, projection
-from shelfgraph.plans import analyses, retail
-from shelfgraph.plans.graph import load_graph
+from shelfgraph.operators import basket, profile, projection
+from shelfgraph.plans import analyses, jobs, load, retail
+from shelfgraph.plans.graph import EDGE_ENDS, EDGE_TYPES, load_graph
 from shelfgraph.sources.parquet import read_input
 
 # ---------------------------------------------------------------- scan and extract
@@ -222,3 +222,67 @@ def louvain(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def louvain_purchase_communities(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyses.louvain_purchase_communities(load_graph(spark, base_dir))
+
+
+# ---------------------------------------------------------------- load, profile and jobs
+
+
+def rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load.rejected_counts(load.graph_rejects(load_graph(spark, base_dir)))
+
+
+def edge_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    g = load_graph(spark, base_dir)
+    return profile.edge_counts(spark, g.edge_tables(with_bought_together=True), EDGE_TYPES)
+
+
+def schema_graph(spark: SparkSession, base_dir: str) -> DataFrame:
+    g = load_graph(spark, base_dir)
+    return profile.schema_graph(g.edge_tables(with_bought_together=True), EDGE_ENDS)
+
+
+def node_properties(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.node_properties(load_graph(spark, base_dir).node_tables())
+
+
+def _corrections(spark: SparkSession, base_dir: str):
+    return load_graph(spark, base_dir, purchases_table="purchase_corrections")
+
+
+def upsert_customer_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    g = load_graph(spark, base_dir)
+    return load.merge_customers(g.customers, _corrections(spark, base_dir).purchases)
+
+
+def upsert_product_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    g, batch = load_graph(spark, base_dir), _corrections(spark, base_dir)
+    return load.merge_batch({**g.node_tables(), **g.edge_tables()}, batch)["Product"]
+
+
+def upsert_purchased_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    g, batch = load_graph(spark, base_dir), _corrections(spark, base_dir)
+    return load.merge_batch({**g.node_tables(), **g.edge_tables()}, batch)["PURCHASED"]
+
+
+def build_property_graph(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.build_property_graph(spark, base_dir)
+
+
+def apply_purchase_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.apply_purchase_corrections(spark, base_dir)
+
+
+def graph_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.graph_roundtrip(spark, base_dir)
+
+
+def market_basket_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.market_basket_run(spark, base_dir)
+
+
+def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.run_summary(spark, base_dir)
+
+
+def analytics_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.analytics_run(spark, base_dir)
