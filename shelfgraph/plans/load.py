@@ -51,13 +51,18 @@ def fact_rejects(purchases: DataFrame, locations: DataFrame | None, source: str)
         ),
     ]
     if locations is not None:
-        parts.append(_rejects(locations, "locations", "Location", "null_key", null_key(["location_id"])))
+        parts.append(location_rejects(locations))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def location_rejects(locations: DataFrame) -> DataFrame:
+    """Gazetteer rows without a location id."""
+    return _rejects(locations, "locations", "Location", "null_key", null_key(["location_id"]))
+
+
 def link_rejects(links: DataFrame, locations: DataFrame, customers: DataFrame) -> DataFrame:
     """Rejected LOCATED_AT rows: null ids, or a customer that is not a customer node."""
     joined = retail.customer_locations(links, locations)
