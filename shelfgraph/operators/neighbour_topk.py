@@ -1,0 +1,229 @@
+"""Exact top-k similar nodes per node without enumerating pairs inside hubs.
+
+Scores are sums over shared neighbours ``z`` (tokens): Jaccard uses the shared
+count ``c`` and the degrees, ``c / (d_a + d_b - c)``; Adamic-Adar sums
+``w_z = 1 / ln(deg z)``. A self-join on the token lists every pair that shares
+it, which for a hub token (a staple bought by most customers) is quadratic in
+its degree. Instead tokens are split by degree:
+
+* light tokens (degree <= ``hub_degree``) are self-joined: at most
+  ``hub_degree`` partners per node and token;
+* heavy tokens are kept per node as a small sorted array, so the exact score of
+  any candidate pair adds ``array_intersect`` of the two arrays;
+* partners sharing *only* heavy tokens come from the first ``K`` members of each
+  heavy token, in an order that bounds the score of every member not read
+  (degree then id for Jaccard, id for Adamic-Adar). A node is final when that
+  bound is below its k-th score (or equal, with the tie provably lost on ids);
+  the others retry with ``4K``. A token with at most ``K`` members is read
+  whole, so the loop ends, exact, for every node.
+
+The union of per-node top-k lists contains the global top-k pairs (a pair
+with k better partners at either end ranks below those k pairs), so global
+rankings reuse this result.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfgraph.storage import cut_lineage
+
+A = ["label1", "id1"]
+B = ["label2", "id2"]
+TOKEN = ["nl", "ni"]
+
+
+def _key(label: str, node_id: str) -> Column:
+    return F.struct(F.col(label).alias("l"), F.col(node_id).alias("i"))
+
+
+def _prepare(adj: DataFrame, hub_degree: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Weighted adjacency with token degrees, node info with heavy arrays, and light rows."""
+    adj = adj.select("label", "id", F.col("nbr_label").alias("nl"), F.col("nbr_id").alias("ni"))
+    zdeg = adj.groupBy(*TOKEN).agg(F.count("*").alias("zd"))
+    weighted = adj.join(zdeg, TOKEN).withColumn(
+        "w", F.when(F.col("zd") > 1, F.lit(1.0) / F.log(F.col("zd"))).otherwise(F.lit(0.0))
+    )
+    weighted = cut_lineage(weighted)
+    deg = weighted.groupBy("label", "id").agg(F.count("*").alias("d"))
+    heavy = (
+        weighted.filter(F.col("zd") > hub_degree)
+        .groupBy("label", "id")
+        .agg(
+            F.array_sort(F.collect_list(F.struct("nl", "ni", "w"))).alias("hs"),
+            F.sum("w").alias("hw"),
+        )
+    )
+    info = deg.join(heavy, ["label", "id"], "left").select(
+        "label",
+        "id",
+        "d",
+        F.coalesce("hs", F.array().cast("array<struct<nl:string,ni:string,w:double>>")).alias("hs"),
+        F.coalesce("hw", F.lit(0.0)).alias("hw"),
+    )
+    info = cut_lineage(info)
+    light = weighted.filter(F.col("zd") <= hub_degree).select("label", "id", *TOKEN, "w")
+    return weighted, info, light
+
+
+def _light_pairs(light: DataFrame, same_label: bool) -> DataFrame:
+    left = light.select(F.col("label").alias("label1"), F.col("id").alias("id1"), *TOKEN, "w")
+    right = light.select(F.col("label").alias("label2"), F.col("id").alias("id2"), *TOKEN)
+    cond = (F.col("label1") != F.col("label2")) | (F.col("id1") != F.col("id2"))
+    if same_label:
+        cond = (F.col("label1") == F.col("label2")) & (F.col("id1") != F.col("id2"))
+    return (
+        left.join(right, TOKEN)
+        .filter(cond)
+        .groupBy(*A, *B)
+        .agg(F.count("*").alias("cl"), F.sum("w").alias("wl"))
+    )
+
+
+def _score(pairs: DataFrame, info: DataFrame, measure: str) -> DataFrame:
+    """Exact rounded score of ``(label1, id1, label2, id2, cl, wl)`` candidate pairs."""
+    i1 = info.select(F.col("label").alias("label1"), F.col("id").alias("id1"), F.col("d").alias("d1"),
+                     F.col("hs").alias("hs1"))
+    i2 = info.select(F.col("label").alias("label2"), F.col("id").alias("id2"), F.col("d").alias("d2"),
+                     F.col("hs").alias("hs2"))
+    joined = pairs.join(i1, A).join(i2, B).withColumn("_inter", F.array_intersect("hs1", "hs2"))
+    if measure == "jaccard":
+        c = F.col("cl") + F.size("_inter")
+        score = c / (F.col("d1") + F.col("d2") - c)
+    else:
+        score = F.col("wl") + F.aggregate("_inter", F.lit(0.0), lambda acc, x: acc + x["w"])
+    return joined.select(*A, *B, F.round(score, 6).alias("score"))
+
+
+def _rank(scored: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy(*A).orderBy(F.desc("score"), F.asc("label2"), F.asc("id2"))
+    return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+
+
+def top_k_similar(
+    adj: DataFrame,
+    measure: str = "jaccard",
+    k: int = 10,
+    hub_degree: int = 1000,
+    exclude: DataFrame | None = None,
+) -> DataFrame:
+    """Per node, its ``k`` best partners by rounded score, ties by label2 then id2.
+
+    ``adj`` is ``(label, id, nbr_label, nbr_id)`` with distinct rows.
+    ``measure`` is ``"jaccard"`` (same-label partners only) or
+    ``"adamic_adar"``. ``exclude`` lists ordered pairs ``(label1, id1,
+    label2, id2)`` that may not be partners (for example pairs already linked).
+    Returns ``(label1, id1, label2, id2, score, rank)``.
+    """
+    same_label = measure == "jaccard"
+    weighted, info, light = _prepare(adj, hub_degree)
+    light_pairs = cut_lineage(_light_pairs(light, same_label))
+
+    def allowed(pairs: DataFrame) -> DataFrame:
+        return pairs if exclude is None else pairs.join(exclude.select(*A, *B), [*A, *B], "left_anti")
+
+    # Nodes without heavy tokens see every partner through light tokens.
+    heavy_nodes = info.filter(F.size("hs") > 0).select(F.col("label").alias("label1"), F.col("id").alias("id1"))
+    plain = light_pairs.join(heavy_nodes, A, "left_anti")
+    results = [_rank(_score(allowed(plain), info, measure), k)]
+
+    # Heavy tokens with members ordered by the bound key.
+    members = weighted.filter(F.col("zd") > hub_degree).join(info.select("label", "id", "d"), ["label", "id"])
+    order = [F.asc("d"), F.asc("label"), F.asc("id")] if same_label else [F.asc("label"), F.asc("id")]
+    by_token = Window.partitionBy(*TOKEN).orderBy(*order)
+    node_tokens = weighted.filter(F.col("zd") > hub_degree).select(
+        F.col("label").alias("label1"), F.col("id").alias("id1"), *TOKEN, "zd", "w"
+    )
+    node_info = info.select(F.col("label").alias("label1"), F.col("id").alias("id1"), F.col("d").alias("da"))
+
+    open_nodes = cut_lineage(heavy_nodes)
+    cap = k + 1
+    while True:
+        tokens = node_tokens.join(open_nodes, A, "left_semi")
+        wanted = tokens.select(*TOKEN).distinct()
+        listed = (
+            members.join(wanted, TOKEN, "left_semi")
+            .withColumn("_pos", F.row_number().over(by_token))
+            .filter(F.col("_pos") <= cap)
+        )
+        listed = cut_lineage(listed)
+        heavy_cands = (
+            tokens.join(listed.select(*TOKEN, F.col("label").alias("label2"), F.col("id").alias("id2")), TOKEN)
+            .filter((F.col("label1") != F.col("label2")) | (F.col("id1") != F.col("id2")))
+            .select(*A, *B)
+        )
+        if same_label:
+            heavy_cands = heavy_cands.filter(F.col("label1") == F.col("label2"))
+        cands = (
+            light_pairs.join(open_nodes, A, "left_semi")
+            .unionByName(heavy_cands.distinct().select(*A, *B, F.lit(0).alias("cl"), F.lit(0.0).alias("wl")))
+            .groupBy(*A, *B)
+            .agg(F.max("cl").alias("cl"), F.max("wl").alias("wl"))
+        )
+        ranked = cut_lineage(_rank(_score(allowed(cands), info, measure), k))
+
+        # Bound on partners not read: only tokens whose list was cut short matter.
+        last = listed.filter(F.col("_pos") == cap).select(
+            *TOKEN, F.col("d").alias("dk"), _key("label", "id").alias("kk")
+        )
+        cut = tokens.filter(F.col("zd") > cap).join(last, TOKEN)
+        if same_label:
+            # Unread partners have degree >= D and share at most hc cut tokens.
+            per_node = cut.groupBy(*A).agg(F.min("dk").alias("D"), F.count("*").alias("hc"))
+            tie = cut.join(per_node, A).filter(F.col("dk") == F.col("D")).groupBy(*A).agg(
+                F.min("kk").alias("tie_key"), F.first("D").alias("D"), F.first("hc").alias("hc")
+            )
+            bound = tie.join(node_info, A).select(
+                *A,
+                "tie_key",
+                F.round(F.col("hc") / (F.col("da") + F.col("D") - F.col("hc")), 6).alias("bound"),
+                F.round(F.col("hc") / (F.col("da") + F.col("D") + 1 - F.col("hc")), 6).alias("bound_next"),
+            )
+        else:
+            # Unread partners share only cut tokens; reaching the bound needs all of them.
+            bound = cut.groupBy(*A).agg(
+                F.round(F.sum("w"), 6).alias("bound"), F.max("kk").alias("tie_key")
+            ).withColumn("bound_next", F.lit(-1.0))
+        # The k-th entry: its score and partner key decide whether unread members can tie in.
+        found = ranked.groupBy(*A).agg(F.count("*").alias("found"))
+        kth = ranked.join(found, A).filter(F.col("rank") == F.col("found")).select(
+            *A, "found", F.col("score").alias("tau"), _key("label2", "id2").alias("kth_key")
+        )
+        status = open_nodes.join(bound, A, "left").join(kth, A, "left").withColumn(
+            "done",
+            F.col("bound").isNull()
+            | (
+                (F.coalesce(F.col("found"), F.lit(0)) >= k)
+                & (
+                    (F.col("bound") < F.col("tau"))
+                    | (
+                        (F.col("bound") == F.col("tau"))
+                        & (F.col("bound_next") < F.col("tau"))
+                        & (F.col("tie_key") >= F.col("kth_key"))
+                    )
+                )
+            ),
+        )
+        status = cut_lineage(status.select(*A, "done"))
+        finished = status.filter("done").select(*A)
+        results.append(ranked.join(finished, A, "left_semi"))
+        open_nodes = cut_lineage(status.filter(~F.col("done")).select(*A))
+        if open_nodes.isEmpty():
+            break
+        cap *= 4
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out.select(*A, *B, "score", F.col("rank").cast("int").alias("rank"))
+
+
+def top_pairs(per_node: DataFrame, k: int = 10, unordered: bool = False) -> DataFrame:
+    """Global top ``k`` pairs from per-node lists, ties by label1, id1, label2, id2.
+
+    With ``unordered``, each pair is taken once with the smaller node first.
+    """
+    pairs = per_node
+    if unordered:
+        pairs = pairs.filter(_key("label1", "id1") < _key("label2", "id2"))
+    return pairs.orderBy(F.desc("score"), *[F.asc(c) for c in (*A, *B)]).limit(k)

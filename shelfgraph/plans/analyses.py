@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfgraph.operators import louvain as lv
 from shelfgraph.operators import nearest as geo_nearest
+from shelfgraph.operators import neighbour_topk
 from shelfgraph.operators import pagerank as pr
 from shelfgraph.operators import paths
 from shelfgraph.operators import similarity as sim
@@ -65,14 +66,37 @@ def _customer_names(g: RetailGraph, label_col: str, id_col: str, out: str) -> Da
     )
 
 
+def _similar(g: RetailGraph, measure: str, k: int, hub_degree: int | None = None) -> DataFrame:
+    """Per-node top-k partners; ``(label1, id1, label2, id2, score, rank)``.
+
+    By default every pair sharing a neighbour is scored in one self-join.
+    With ``hub_degree`` set, neighbours above that degree are treated as hubs
+    and pruned exactly (see :mod:`shelfgraph.operators.neighbour_topk`).
+    """
+    adj = sim.adjacency(g.purchase_projection)
+    if hub_degree is not None:
+        exclude = None
+        if measure == "adamic_adar":
+            exclude = g.purchase_projection.select(
+                F.col("src_label").alias("label1"), F.col("src_id").alias("id1"),
+                F.col("dst_label").alias("label2"), F.col("dst_id").alias("id2"),
+            )
+        return neighbour_topk.top_k_similar(adj, measure, k=k, hub_degree=hub_degree, exclude=exclude)
+    if measure == "jaccard":
+        pairs = sim.mirror(sim.jaccard_pairs(adj), "similarity").withColumnRenamed("similarity", "score")
+    else:
+        pairs = sim.mirror(sim.adamic_adar_pairs(adj, g.purchase_projection), "score")
+    ranked = sim.top_per_node(pairs, "score", k)
+    return ranked.select("label1", "id1", "label2", "id2", "score", F.col("rank").cast("int").alias("rank"))
+
+
 def node_similarity(g: RetailGraph, k: int = 10) -> DataFrame:
     """The ``k`` most similar ordered node pairs by Jaccard similarity.
 
     Customers are displayed by name, products by id; labels and ids identify
     the nodes. The name lookup joins only the ``k`` result rows.
     """
-    adj = sim.adjacency(g.purchase_projection)
-    top = sim.top_pairs(sim.mirror(sim.jaccard_pairs(adj), "similarity"), "similarity", k)
+    top = neighbour_topk.top_pairs(_similar(g, "jaccard", k), k).withColumnRenamed("score", "similarity")
     shown = top.join(_customer_names(g, "label1", "id1", "_name1"), ["label1", "id1"], "left").join(
         _customer_names(g, "label2", "id2", "_name2"), ["label2", "id2"], "left"
     )
@@ -89,30 +113,23 @@ def node_similarity(g: RetailGraph, k: int = 10) -> DataFrame:
 
 def similar_nodes_top10(g: RetailGraph, k: int = 10) -> DataFrame:
     """For every node, its ``k`` most similar same-label nodes."""
-    adj = sim.adjacency(g.purchase_projection)
-    both = sim.mirror(sim.jaccard_pairs(adj), "similarity")
-    return sim.top_per_node(both, "similarity", k).select(
-        "label1", "id1", F.col("rank").cast("int").alias("rank"), "label2", "id2", "similarity"
+    return _similar(g, "jaccard", k).select(
+        "label1", "id1", "rank", "label2", "id2", F.col("score").alias("similarity")
     )
 
 
 def adamic_adar(g: RetailGraph, k: int = 10) -> DataFrame:
     """The ``k`` best Adamic-Adar link predictions between unlinked nodes."""
-    adj = sim.adjacency(g.purchase_projection)
-    top = sim.top_pairs(sim.adamic_adar_pairs(adj, g.purchase_projection), "score", k)
-    return top.select(
-        "label1", F.col("id1").alias("Node1"), "label2", F.col("id2").alias("Node2"), "score"
-    )
+    top = neighbour_topk.top_pairs(_similar(g, "adamic_adar", k), k, unordered=True)
+    return top.select("label1", F.col("id1").alias("Node1"), "label2", F.col("id2").alias("Node2"), "score")
 
 
 def adamic_adar_per_node(g: RetailGraph, k: int = 10) -> DataFrame:
     """For every node, its ``k`` best Adamic-Adar link candidates."""
-    adj = sim.adjacency(g.purchase_projection)
-    both = sim.mirror(sim.adamic_adar_pairs(adj, g.purchase_projection), "score")
-    return sim.top_per_node(both, "score", k).select(
+    return _similar(g, "adamic_adar", k).select(
         F.col("label1").alias("label"),
         F.col("id1").alias("id"),
-        F.col("rank").cast("int").alias("rank"),
+        "rank",
         F.col("label2").alias("other_label"),
         F.col("id2").alias("other_id"),
         "score",
