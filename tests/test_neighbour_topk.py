@@ -1,0 +1,25 @@
+"""Hub-pruned per-node top-k equals scoring every pair that shares a neighbour."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from shelfgraph.operators import neighbour_topk, similarity
+from shelfgraph.plans.graph import load_graph
+from tests.support import scale_dir
+
+
+@pytest.mark.parametrize("measure", ["jaccard", "adamic_adar"])
+@pytest.mark.parametrize("hub_degree", [2, 8])
+def test_pruned_equals_full(spark, measure, hub_degree):
+    g = load_graph(spark, scale_dir("sf0.001"))
+    adj = similarity.adjacency(g.purchase_projection).persist()
+    if measure == "jaccard":
+        pairs = similarity.mirror(similarity.jaccard_pairs(adj), "similarity").withColumnRenamed("similarity", "score")
+    else:
+        pairs = similarity.mirror(similarity.adamic_adar_pairs(adj, g.purchase_projection), "score")
+    full = similarity.top_per_node(pairs, "score", 10).select(
+        "label1", "id1", "label2", "id2", "score", F.col("rank").cast("int").alias("rank")
+    )
+    pruned = neighbour_topk.top_k_similar(adj, measure, k=10, hub_degree=hub_degree)
+    assert pruned.exceptAll(full).count() == 0
+    assert full.exceptAll(pruned).count() == 0
