@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from shelfgraph.llm.byte_bpe import decode, encode
 from shelfgraph.llm.decontamination import find_contamination
+from shelfgraph.llm.license_scan import scan_licenses
 from shelfgraph.llm.near_duplicates import near_duplicate_classes
+from shelfgraph.llm.prefix_tokens import prefix_token_counts
 from shelfgraph.llm.quality_rules import judge_quality
 from shelfgraph.llm.substring_dedup import remove_repeated_passages
+from shelfgraph.llm.token_archive import archive_corpus
+from shelfgraph.storage import new_output_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +77,44 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document, and whether it exceeds a context of 512."""
+    limit = 512
+    counts = prefix_token_counts(
+        _table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), limit
+    )
+    return counts.select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
+    )
+
+
+def token_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all token ids to a compressed archive and report what it gives back."""
+    archive = archive_corpus(
+        _table(spark, folder, "documents"),
+        _tokenizer("word_bpe_49k.json"),
+        end_id=1,
+        path=new_output_dir(spark, "token-archive"),
+    )
+    return archive.select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences stated in each document, and where their phrases stand."""
+    return scan_licenses(_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("phrase_starts").cast("long").alias("n_base"),
+        F.array_min("phrase_starts").alias("first_word"),
+        F.array_max("phrase_starts").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
