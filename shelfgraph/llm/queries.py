@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from shelfgraph.llm.byte_bpe import decode, encode
 from shelfgraph.llm.decontamination import find_contamination
+from shelfgraph.llm.language_id import identify_language, train_languages
 from shelfgraph.llm.license_scan import scan_licenses
 from shelfgraph.llm.near_duplicates import near_duplicate_classes
 from shelfgraph.llm.prefix_tokens import prefix_token_counts
 from shelfgraph.llm.quality_rules import judge_quality
 from shelfgraph.llm.substring_dedup import remove_repeated_passages
 from shelfgraph.llm.token_archive import archive_corpus
+from shelfgraph.llm.web_archive import archive_pages
 from shelfgraph.storage import new_output_dir
 
 
@@ -118,3 +120,32 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of each document; a quarter of them is held out of training."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    network = train_languages(docs.where(~held_out))
+    return identify_language(docs, network).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives and list the captures that these hold.
+
+    The pages come without a capture time, so they count as captured a second apart.
+    """
+    pages = _table(spark, folder, "pages").withColumn(
+        "captured_at", F.timestamp_seconds(F.col("page_id").cast("long") + 1_700_000_000)
+    )
+    return archive_pages(pages, new_output_dir(spark, "web-archive")).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "url_key",
+        "captured_at",
+    )
