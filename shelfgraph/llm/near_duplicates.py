@@ -7,9 +7,9 @@ similarity 0.8 shares none of the 25 bands in about one case in 20,000, more sim
 pairs less often. Texts that meet are compared exactly before they are linked.
 
 A group of copies never becomes a list of all its pairs. Documents with equal bags are
-represented by one of them, each bucket first compares its members with a single pivot,
-and members already linked to each other aren't compared again. Buckets that still hold
-several groups get more pivots, up to all their members.
+represented by one of them, each bucket first compares its members with its most typical
+one, and members already linked to each other aren't compared again. Buckets that still
+hold several groups get more pivots, up to all their members.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.llm.arrow import byte_texts
@@ -30,8 +30,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_SIZE = 5
-#: Each round compares this many times more pivots with the members of a bucket.
-MORE_PIVOTS = 16
+#: Pivots of a large bucket in the first rounds; in the last, every member is one.
+PIVOTS = (1, 16)
+#: Members of a bucket that are all compared with each other in the second round.
+SMALL_BUCKET = 64
 #: Items signed together, to keep the arrays in the processor's cache.
 ITEMS_AT_ONCE = 50_000
 
@@ -177,22 +179,87 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["pivot", "doc_id"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _pairs(members: DataFrame, slots: int) -> DataFrame:
-    """Pairs of a bucket's pivots with its members in other groups, of similar size."""
+def _can_reach(common: Column, size: Column, other: Column) -> Column:
+    """Whether bags of these sizes are similar enough if they have ``common`` runs in common."""
+    return common * (1 + SIMILARITY) >= SIMILARITY * (size + other)
+
+
+def _items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bags = [bag(data) for data in byte_texts(batch.column("text"))]
+        rows = np.repeat(np.arange(len(bags)), [len(items) for items, _ in bags])
+        if len(rows):
+            items, counts = (np.concatenate(x) for x in zip(*bags))
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "item": pa.array(items.view(np.int64)),
+                    "n": pa.array(counts, pa.int64()),
+                    "doc_id": batch.column("doc_id").take(pa.array(rows)),
+                }
+            )
+
+
+def _hopeful(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Members that may still find a partner, with the runs that another text shares.
+
+    Runs that no other open text has can't be common to any pair. This settles copies
+    with many changes of their own without comparing them with the rest of their group.
+    """
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    own = (
+        texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+        .select("doc_id", "text")
+        .mapInArrow(_items, f"item long, n long, doc_id {id_type}")
+        .groupBy("item")
+        .agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id"), F.min("n").alias("n"))
+        .where("texts = 1")
+        .groupBy("doc_id")
+        .agg(F.sum("n").alias("own"))
+    )
+    smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    return (
+        members.drop("shared")
+        .join(own, "doc_id", "left")
+        .withColumn("shared", F.col("size") - F.coalesce("own", F.lit(0)))
+        .join(smallest, "bucket")
+        .where(_can_reach(F.col("shared"), F.col("size"), F.greatest("smallest", "shared")))
+        .drop("own", "smallest")
+    )
+
+
+def _pairs(members: DataFrame, slots: int | None) -> DataFrame:
+    """Pairs of a bucket's pivots with its members in other groups, of similar size.
+
+    A bucket is cut into slots by document, and the most typical member of each slot is
+    a pivot. In small buckets, from the second round on, every member is one, and without
+    a number of slots this holds for all buckets. After the first round a pair is taken
+    from the first bucket that it has in common only; if that one is no longer open, the
+    pair is settled.
+    """
+    slot = F.col("doc_id")
+    if slots == 1:
+        slot = F.lit(0)
+    elif slots:
+        few = F.pmod(F.xxhash64("doc_id"), F.lit(slots))
+        slot = F.struct(few, F.when(F.col("members") <= SMALL_BUCKET, F.col("doc_id")))
     pivots = (
-        members.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(slots)).alias("slot"))
-        .agg(F.min(F.struct("doc_id", "size", "class_id")).alias("p"))
+        members.groupBy("bucket", slot.alias("slot"))
+        .agg(F.max(F.struct("typical", "doc_id", "size", "shared", "class_id", "bands")).alias("p"))
         .select(
             "bucket",
             F.col("p.doc_id").alias("pivot"),
             F.col("p.size").alias("pivot_size"),
+            F.col("p.shared").alias("pivot_shared"),
             F.col("p.class_id").alias("pivot_class"),
+            F.col("p.bands").alias("pivot_bands"),
         )
     )
+    common = F.get(F.array_intersect("bands", "pivot_bands"), F.lit(0))
     return (
         members.join(pivots, "bucket")
         .where("class_id <> pivot_class")
-        .where(F.least("size", "pivot_size") >= SIMILARITY * F.greatest("size", "pivot_size"))
+        .where(_can_reach(F.least("shared", "pivot_shared"), F.col("size"), F.col("pivot_size")))
+        .where(F.lit(True) if slots == 1 else common == F.col("bucket"))
         .select(
             F.least("pivot", "doc_id").alias("pivot"), F.greatest("pivot", "doc_id").alias("doc_id")
         )
@@ -200,40 +267,54 @@ def _pairs(members: DataFrame, slots: int) -> DataFrame:
     )
 
 
+def _with_typicality(members: DataFrame) -> DataFrame:
+    """Add how many members each document's buckets have in all.
+
+    Copies that were changed in different places are less similar to each other than to
+    the text they come from, and that text meets more of them.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("members"))
+    sized = members.join(sizes, "bucket")
+    typical = sized.groupBy("doc_id").agg(F.sum("members").alias("typical"))
+    return sized.drop("members").join(typical, "doc_id")
+
+
 def _unsettled(members: DataFrame) -> DataFrame:
-    """Members of the buckets that hold more than one group."""
+    """Members of the buckets that hold more than one group, with the bucket's size."""
     open_buckets = (
         members.groupBy("bucket")
-        .agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+        .agg(
+            F.count("*").alias("members"),
+            F.min("class_id").alias("low"),
+            F.max("class_id").alias("high"),
+        )
         .where("low <> high")
-        .select("bucket")
+        .select("bucket", "members")
     )
-    return members.join(open_buckets, "bucket", "left_semi")
+    return members.join(open_buckets, "bucket")
 
 
 def _linked_classes(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """``node`` and ``component`` for the documents linked to another one."""
-    members = cut_lineage(
-        _unsettled(
-            signed.select(
-                F.explode("bands").alias("bucket"),
-                "doc_id",
-                "size",
-                F.col("doc_id").alias("class_id"),
-            )
-        )
+    banded = signed.select(
+        F.explode("bands").alias("bucket"),
+        "doc_id",
+        "size",
+        F.col("size").alias("shared"),
+        F.col("doc_id").alias("class_id"),
     )
+    members = cut_lineage(_with_typicality(cut_lineage(_unsettled(banded).drop("members"))))
     texts = cut_lineage(
         docs.select("doc_id", "text").join(
             members.select("doc_id").distinct(), "doc_id", "left_semi"
         )
     )
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    links, slots = None, 1
-    while True:
+    links = None
+    for slots in (*PIVOTS, None):
         pivot_texts = texts.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text"))
         found = (
-            _pairs(members, slots)
+            _pairs(members.join(signed.select("doc_id", "bands"), "doc_id"), slots)
             .join(pivot_texts, "pivot")
             .join(texts, "doc_id")
             .select("pivot", "doc_id", "pivot_text", "text")
@@ -241,19 +322,21 @@ def _linked_classes(docs: DataFrame, signed: DataFrame) -> DataFrame:
         )
         links = cut_lineage(found if links is None else links.unionByName(found))
         classes = connected_components(links, "pivot", "doc_id")
-        members = cut_lineage(
-            _unsettled(
-                members.drop("class_id")
-                .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                .withColumn("class_id", F.coalesce("component", "doc_id"))
-                .drop("component")
-            )
+        if slots is None:
+            break
+        if slots > 1:
+            members = members.where(F.col("members") > SMALL_BUCKET)
+        regrouped = (
+            members.drop("class_id", "members")
+            .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .withColumn("class_id", F.coalesce("component", "doc_id"))
+            .drop("component")
         )
-        largest = members.groupBy("bucket").count().agg(F.max("count")).first()[0]
-        # with a slot for each member and more, a further round has nothing new to compare
-        if largest is None or slots > largest * largest:
-            return classes
-        slots *= MORE_PIVOTS
+        open_members = cut_lineage(_unsettled(regrouped).drop("members"))
+        members = cut_lineage(_unsettled(_hopeful(open_members, texts)))
+        if members.isEmpty():
+            break
+    return classes
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
