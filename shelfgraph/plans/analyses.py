@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfgraph.operators import louvain as lv
 from shelfgraph.operators import nearest as geo_nearest
-from shelfgraph.operators import neighbour_topk
 from shelfgraph.operators import pagerank as pr
 from shelfgraph.operators import paths
 from shelfgraph.operators import similarity as sim
@@ -66,22 +65,9 @@ def _customer_names(g: RetailGraph, label_col: str, id_col: str, out: str) -> Da
     )
 
 
-def _similar(g: RetailGraph, measure: str, k: int, hub_degree: int | None = None) -> DataFrame:
-    """Per-node top-k partners; ``(label1, id1, label2, id2, score, rank)``.
-
-    By default every pair sharing a neighbour is scored in one self-join.
-    With ``hub_degree`` set, neighbours above that degree are treated as hubs
-    and pruned exactly (see :mod:`shelfgraph.operators.neighbour_topk`).
-    """
+def _similar(g: RetailGraph, measure: str, k: int) -> DataFrame:
+    """Per-node top-k partners; ``(label1, id1, label2, id2, score, rank)``."""
     adj = sim.adjacency(g.purchase_projection)
-    if hub_degree is not None:
-        exclude = None
-        if measure == "adamic_adar":
-            exclude = g.purchase_projection.select(
-                F.col("src_label").alias("label1"), F.col("src_id").alias("id1"),
-                F.col("dst_label").alias("label2"), F.col("dst_id").alias("id2"),
-            )
-        return neighbour_topk.top_k_similar(adj, measure, k=k, hub_degree=hub_degree, exclude=exclude)
     if measure == "jaccard":
         pairs = sim.mirror(sim.jaccard_pairs(adj), "similarity").withColumnRenamed("similarity", "score")
     else:
@@ -96,7 +82,7 @@ def node_similarity(g: RetailGraph, k: int = 10) -> DataFrame:
     Customers are displayed by name, products by id; labels and ids identify
     the nodes. The name lookup joins only the ``k`` result rows.
     """
-    top = neighbour_topk.top_pairs(_similar(g, "jaccard", k), k).withColumnRenamed("score", "similarity")
+    top = sim.top_jaccard(sim.adjacency(g.purchase_projection), k)
     shown = top.join(_customer_names(g, "label1", "id1", "_name1"), ["label1", "id1"], "left").join(
         _customer_names(g, "label2", "id2", "_name2"), ["label2", "id2"], "left"
     )
@@ -120,7 +106,7 @@ def similar_nodes_top10(g: RetailGraph, k: int = 10) -> DataFrame:
 
 def adamic_adar(g: RetailGraph, k: int = 10) -> DataFrame:
     """The ``k`` best Adamic-Adar link predictions between unlinked nodes."""
-    top = neighbour_topk.top_pairs(_similar(g, "adamic_adar", k), k, unordered=True)
+    top = sim.top_adamic_adar(sim.adjacency(g.purchase_projection), g.purchase_projection, k)
     return top.select("label1", F.col("id1").alias("Node1"), "label2", F.col("id2").alias("Node2"), "score")
 
 
