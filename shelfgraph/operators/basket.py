@@ -69,6 +69,26 @@ def pair_basket_counts(items: DataFrame, basket: Sequence[str] = BASKET, item: s
     )
 
 
+def pair_lift(items: DataFrame, basket: Sequence[str] = BASKET, item: str = ITEM) -> DataFrame:
+    """Support, confidence in both directions and lift of every pair sharing a basket."""
+    held = items.select(*basket, item).distinct()
+    total = held.select(*basket).distinct().count()
+    sizes = held.groupBy(item).agg(F.count("*").alias("n"))
+    first = sizes.select(F.col(item).alias(P1), F.col("n").alias("n1"))
+    second = sizes.select(F.col(item).alias(P2), F.col("n").alias("n2"))
+    pairs = pair_basket_counts(items, basket, item).join(first, P1).join(second, P2)
+    both = F.col("baskets")
+    return pairs.select(
+        P1,
+        P2,
+        "baskets",
+        (both / F.lit(total)).alias("support"),
+        (both / F.col("n1")).alias("confidence_1_to_2"),
+        (both / F.col("n2")).alias("confidence_2_to_1"),
+        (both * F.lit(float(total)) / (F.col("n1") * F.col("n2"))).alias("lift"),
+    )
+
+
 def top_pairs(counts: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most frequent pairs, ties by product_id_1 then product_id_2."""
     return counts.orderBy(F.desc("count"), F.asc(P1), F.asc(P2)).limit(n)

@@ -16,6 +16,7 @@ from shelfgraph.operators import nearest as geo_nearest
 from shelfgraph.operators import pagerank as pr
 from shelfgraph.operators import paths
 from shelfgraph.operators import similarity as sim
+from shelfgraph.operators.components import connected_components
 from shelfgraph.plans import retail
 from shelfgraph.plans.graph import EDGE_ENDS, NODE_KEYS, RetailGraph
 
@@ -237,6 +238,18 @@ def louvain(g: RetailGraph, **options) -> DataFrame:
     )
 
 
+def resale_components(g: RetailGraph) -> DataFrame:
+    """The customers linked by any chain of resales, named by their smallest id."""
+    linked = connected_components(g.sold_to, *EDGE_ENDS["SOLD_TO"][1::2])
+    members = g.customers.join(linked, F.col("customer_id") == F.col("node"), "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("component_id")
+    )
+    sizes = members.groupBy("component_id").agg(F.count("*").alias("component_size"))
+    return members.join(sizes, "component_id").select(
+        "customer_id", "component_id", "component_size"
+    )
+
+
 def louvain_purchase_communities(g: RetailGraph, **options) -> DataFrame:
     """Communities of customers and products over the purchase graph."""
     nodes = g.purchase_nodes.select(_node_key("label", "id").alias("node"))

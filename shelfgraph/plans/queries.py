@@ -117,6 +117,14 @@ def pair_basket_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return basket.pair_basket_counts(load_graph(spark, base_dir).basket_items)
 
 
+def basket_pair_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return basket.pair_lift(load_graph(spark, base_dir).basket_items)
+
+
+def resale_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.resale_components(load_graph(spark, base_dir))
+
+
 def top_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_graph(spark, base_dir).top_pairs
 
