@@ -21,7 +21,6 @@ def _large_star(links: DataFrame) -> DataFrame:
         _nearest_minimum(both)
         .where("other > node")
         .select(F.col("other").alias("node"), F.col("lowest").alias("other"))
-        .distinct()
     )
 
 
@@ -36,6 +35,16 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node has one link, to a node without a link of its own."""
+    ends = links.select(F.explode(F.array("node", "other")).alias("id"), "node").groupBy("id")
+    ups = F.count_if(F.col("id") == F.col("node"))
+    downs = F.count_if(F.col("id") != F.col("node"))
+    return ends.agg(ups.alias("ups"), downs.alias("downs")).where(
+        "ups > 1 OR (ups = 1 AND downs > 0)"
+    ).isEmpty()
+
+
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """The component of every node that has an edge to another node.
 
@@ -53,10 +62,6 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         .where("node > other")
         .distinct()
     )
-    state = None
-    while True:
+    while not _only_stars(links):
         links = cut_lineage(_small_star(_large_star(links)))
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if now == state:
-            return links.withColumnRenamed("other", "component")
-        state = now
+    return links.withColumnRenamed("other", "component")
