@@ -310,7 +310,7 @@ def _linked_classes(docs: DataFrame, signed: DataFrame) -> DataFrame:
         )
     )
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    links = None
+    classes = None
     for slots in (*PIVOTS, None):
         pivot_texts = texts.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text"))
         found = (
@@ -320,8 +320,9 @@ def _linked_classes(docs: DataFrame, signed: DataFrame) -> DataFrame:
             .select("pivot", "doc_id", "pivot_text", "text")
             .mapInArrow(_compare, f"pivot {id_type}, doc_id {id_type}")
         )
-        links = cut_lineage(found if links is None else links.unionByName(found))
-        classes = connected_components(links, "pivot", "doc_id")
+        if classes is not None:
+            found = found.unionByName(classes.toDF("doc_id", "pivot"))
+        classes = connected_components(found, "pivot", "doc_id")
         if slots is None:
             break
         if slots > 1:
