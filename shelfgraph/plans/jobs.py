@@ -7,14 +7,14 @@ report DataFrame. A graph is never written over the folder it was read from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfgraph.operators import basket, profile
 from shelfgraph.plans import analyses, load
 from shelfgraph.plans.graph import EDGE_ENDS, EDGE_TYPES, NODE_KEYS, NODE_LABELS, RetailGraph, load_graph
-from shelfgraph.sources.parquet import read_input, read_tables, write_tables
+from shelfgraph.sources.parquet import read_tables, write_tables
 from shelfgraph.storage import new_output_dir
 
 GRAPH_TABLES = (*NODE_LABELS, "PURCHASED", "CONSUMED", "SOLD_TO", "LOCATED_AT")
@@ -67,15 +67,30 @@ def verify_graph(tables: dict[str, DataFrame]) -> dict[str, int]:
 
 
 def write_graph(spark: SparkSession, tables: dict[str, DataFrame], rejects: DataFrame, out_dir: str) -> dict[str, int]:
-    """Write node, edge and reject tables, read them back and verify them."""
-    paths = write_tables({**tables, "rejected": rejects}, out_dir)
-    schemas = {name: df.schema for name, df in {**tables, "rejected": rejects}.items()}
-    back = read_tables(spark, paths, schemas)
+    """Write node, edge and reject tables, read them back and verify them.
+
+    Rows are counted while they are written; the tables read back must hold as many.
+    """
+    outputs = {**tables, "rejected": rejects}
+    seen = {name: Observation() for name in outputs}
+    rows = F.count(F.lit(1)).alias("rows")
+    paths = write_tables({name: df.observe(seen[name], rows) for name, df in outputs.items()}, out_dir)
+    back = read_tables(spark, paths, {name: df.schema for name, df in outputs.items()})
     counts = verify_graph({n: back[n] for n in tables})
     counts["rejected"] = back["rejected"].count()
+    for name, count in counts.items():
+        if count != seen[name].get["rows"]:
+            raise LoadVerificationError(f"{name}: {seen[name].get['rows']} rows written, {count} read back")
     return counts
 
 
+def rejected_rows(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every rejected input row with its target and reason; count the written rows."""
+    rejects = load.graph_rejects(load_graph(spark, base_dir))
+    paths = write_tables({"rejected": rejects}, out_dir or new_output_dir(spark, "rejects"))
+    return load.rejected_counts(spark.read.parquet(paths["rejected"]))
+
+
 def read_graph(spark: SparkSession, out_dir: str, names=(*GRAPH_TABLES, "rejected")) -> dict[str, DataFrame]:
     """Tables of a graph written by :func:`write_graph`."""
     return {n: spark.read.parquet(f"{out_dir}/{n}") for n in names}
@@ -154,31 +169,58 @@ def graph_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- market basket
 
 
-def market_basket_run(spark: SparkSession, base_dir: str) -> DataFrame:
+def _write_purchase_graph(g: RetailGraph, graph_dir: str) -> None:
+    """Write customers, products and purchases, the part of the graph that baskets touch."""
+    tables = {"Customer": g.customers, "Product": g.products, "PURCHASED": g.purchased}
+    write_tables(tables, graph_dir)
+
+
+def add_bought_together(spark: SparkSession, g: RetailGraph, graph_dir: str) -> DataFrame:
+    """Add the BOUGHT_TOGETHER edges to the graph written at ``graph_dir``; return them read back.
+
+    Both ends of every edge must be products of that graph, and a graph that has
+    such edges already is left as it is and fails the job.
+    """
+    paths = write_tables({"BOUGHT_TOGETHER": g.bought_together}, graph_dir)
+    edges = spark.read.parquet(paths["BOUGHT_TOGETHER"])
+    products = spark.read.parquet(f"{graph_dir}/Product")
+    for end in ("product_id_1", "product_id_2"):
+        if not edges.join(products, edges[end] == products["product_id"], "left_anti").isEmpty():
+            raise LoadVerificationError(f"BOUGHT_TOGETHER: an edge has no Product node at {end}")
+    return edges
+
+
+def bought_together_edges(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> DataFrame:
+    """Add the BOUGHT_TOGETHER edges to a written graph, by default one written first."""
+    g = load_graph(spark, base_dir)
+    if graph_dir is None:
+        graph_dir = new_output_dir(spark, "graph")
+        _write_purchase_graph(g, graph_dir)
+    return add_bought_together(spark, g, graph_dir)
+
+
+def market_basket_run(spark: SparkSession, base_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Market-basket job: pair, count, top five, write occurrences and edges, report.
 
-    Writes the top pairs with their occurrences and the BOUGHT_TOGETHER edges,
-    checks the written tables, and returns the same-category pairs among the
-    written edges.
+    Writes the top pairs, their occurrences and the BOUGHT_TOGETHER edges beside the
+    other tables of the graph at ``graph_dir`` (by default one written first), checks
+    them, and returns the same-category pairs among the written edges.
     """
     g = load_graph(spark, base_dir)
-    out_dir = new_output_dir(spark, "basket")
+    if graph_dir is None:
+        graph_dir = new_output_dir(spark, "graph")
+        _write_purchase_graph(g, graph_dir)
     top = g.top_pairs
     paths = write_tables(
-        {
-            "top_pairs": top,
-            "top_pair_details": basket.top_pair_details(g.basket_items, top),
-            "BOUGHT_TOGETHER": g.bought_together,
-        },
-        out_dir,
+        {"top_pairs": top, "top_pair_details": basket.top_pair_details(g.basket_items, top)}, graph_dir
     )
+    edges = add_bought_together(spark, g, graph_dir)
     written_top = spark.read.parquet(paths["top_pairs"])
-    edges = spark.read.parquet(paths["BOUGHT_TOGETHER"])
     details = spark.read.parquet(paths["top_pair_details"])
     expected = details.groupBy("product_id_1", "product_id_2").agg(F.count("*").alias("count"))
     if not _same_rows(expected.select("product_id_1", "product_id_2", "count"), written_top):
         raise LoadVerificationError("top pair occurrences do not add up to the top pair counts")
-    return basket.same_category_pairs(edges, g.products)
+    return basket.same_category_pairs(edges, spark.read.parquet(f"{graph_dir}/Product"))
 
 
 # ---------------------------------------------------------------- batch runs
@@ -278,8 +320,3 @@ def analytics_run(spark: SparkSession, base_dir: str) -> DataFrame:
             ]
         ),
     )
-
-
-def scan_inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The three inputs of the ingest job, validated."""
-    return {t: read_input(spark, base_dir, t) for t in ("purchases", "customer_locations", "locations")}

@@ -99,7 +99,7 @@ def located_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bought_together_edges(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_graph(spark, base_dir).bought_together
+    return jobs.bought_together_edges(spark, base_dir)
 
 
 # ---------------------------------------------------------------- market basket
@@ -236,7 +236,7 @@ def louvain_purchase_communities(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load.rejected_counts(load.graph_rejects(load_graph(spark, base_dir)))
+    return jobs.rejected_rows(spark, base_dir)
 
 
 def edge_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -125,3 +125,15 @@ def test_node_properties(g):
     assert rows[("Product", "category")] is False
     for label, key in (("Customer", "customer_id"), ("Product", "product_id"), ("Location", "location_id")):
         assert rows[(label, key)] is True
+
+
+def test_hop_distances_reach_only_what_is_connected(g):
+    rows = [tuple(r)[:3] for r in analyses.hop_distances(g, "6").collect()]
+    found = {(r[0], r[1]): r[2] for r in rows}
+    others = {k: v for k, v in found.items() if k != ("Customer", "6")}
+    assert others == {("Product", "salt"): 1, ("Transaction", "6_salt_2024-01-04"): 2}
+
+
+def test_resale_path_takes_the_fewest_resales(g):
+    steps = sorted((r.step, r.id) for r in analyses.resale_path(g, "1", "9").collect())
+    assert [i for _, i in steps] == ["1", "3", "4", "9"]
