@@ -5,6 +5,9 @@ document, it knows at each word the longest run ending there that occurs in any
 (the matching statistics). Short phrases that name a licence are found wherever they
 stand whole. Long runs are chained, in order, into spans of the licence text they come
 from, so a notice with changed or missing words still counts for the part it covers.
+
+Short grants, such as "under the GNU General Public License", have an automaton of their
+own: as runs they would hide the shorter ones of a notice that ends with the same words.
 """
 
 from __future__ import annotations
@@ -43,6 +46,23 @@ NOTICES = {
         this permission notice appear in all copies.""",
 }
 
+#: Short grants of the licences that no phrase names, with their labels. They count only
+#: when they stand whole: most of their words also occur in texts that grant nothing.
+GRANTS = {
+    "under the gnu general public license": "gpl",
+    "under the terms of the gnu general public license": "gpl",
+    "under version 2 of the gnu general public license": "gpl",
+    "under version 3 of the gnu general public license": "gpl",
+    "under the gnu gpl": "gpl",
+    "under the gpl": "gpl",
+    "under the gplv2": "gpl",
+    "under the gplv3": "gpl",
+    "under the bsd license": "bsd",
+    "under the bsd 2 clause license": "bsd",
+    "under the bsd 3 clause license": "bsd",
+    "under the isc license": "isc",
+}
+
 #: Words in the shortest run that counts towards a notice.
 MIN_RUN = 5
 #: Words of the document that may lie between two runs of one notice.
@@ -171,27 +191,33 @@ class LicenseAutomaton:
 
 
 def scan_licenses(
-    docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES
+    docs: DataFrame,
+    phrases: dict[str, str] = PHRASES,
+    notices: dict[str, str] = NOTICES,
+    grants: dict[str, str] = GRANTS,
 ) -> DataFrame:
     """The licences that each document states.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one row
     for each input row: ``doc_id``, ``n_words``, ``phrase_starts`` (word positions, from
     0, of all whole phrases), ``phrase_labels``, ``labels`` (those and the labels of
-    notices covered to 60 percent or more; both distinct and sorted) and ``score``: 1
-    with a phrase, otherwise the largest share of a notice found. Null and empty texts
-    have no words and no labels.
+    whole grants and of notices covered to 60 percent or more; both distinct and sorted)
+    and ``score``: 1 with a phrase or grant, otherwise the largest share of a notice
+    found. Null and empty texts have no words and no labels.
     """
-    automaton = docs.sparkSession.sparkContext.broadcast(LicenseAutomaton(phrases, notices))
+    automata = docs.sparkSession.sparkContext.broadcast(
+        (LicenseAutomaton(phrases, notices), LicenseAutomaton(grants, {}))
+    )
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = automaton.value
+        machine, granting = automata.value
         for batch in batches:
             rows = []
             for data in byte_texts(batch.column("text")):
                 words = words_of(data)
                 found, runs = machine.scan(words)
                 shares = machine.covered(runs)
+                granted = {granting.labels[number] for _, number in granting.scan(words)[0]}
                 named = {machine.labels[number] for _, number in found}
                 noticed = {label for label, share in shares.items() if share >= MIN_COVERED}
                 rows.append(
@@ -199,8 +225,8 @@ def scan_licenses(
                         "n_words": len(words),
                         "phrase_starts": sorted(start for start, _ in found),
                         "phrase_labels": sorted(named),
-                        "labels": sorted(named | noticed),
-                        "score": 1.0 if found else max(shares.values(), default=0.0),
+                        "labels": sorted(named | granted | noticed),
+                        "score": 1.0 if found or granted else max(shares.values(), default=0.0),
                     }
                 )
             table = pa.RecordBatch.from_pylist(rows, schema=_RESULT)

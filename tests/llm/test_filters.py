@@ -45,3 +45,15 @@ def test_licence_phrases_and_notices(spark):
     assert got[0].phrase_starts == [0, 4, 7] and got[0].labels == ["cc-by-nc", "mit"]
     assert got[1].phrase_starts == [] and got[1].labels == ["bsd"] and got[1].score > 0.6
     assert all(got[2 + i].labels == [] for i in range(7))
+
+
+def test_short_grants_label_a_document_without_counting_as_phrases(spark):
+    texts = [
+        "This work is licensed under the GNU General Public License, version 3.",
+        "Released under the BSD 3-Clause License",
+        "Read the GNU General Public License or the GNU Lesser General Public License",
+    ]
+    got = {r.doc_id: r for r in scan_licenses(documents(spark, texts)).collect()}
+    assert [got[i].labels for i in range(3)] == [["gpl"], ["bsd"], []]
+    assert [got[i].score for i in range(2)] == [1.0, 1.0] and got[2].score < 0.6
+    assert all(r.phrase_starts == [] and r.phrase_labels == [] for r in got.values())
