@@ -1,7 +1,7 @@
 """Quality rules whose cutoffs follow the data of each language and source.
 
 Every document gets a few rates of trouble: symbols, repeated lines, repeated
-phrases, overlong words. Quantile sketches of these rates are built for each language and source,
+phrases, words said again at once, overlong words. Quantile sketches of these rates are built for each language and source,
 merged to one sketch a language where a source has few documents, and turned into
 upper fences. A document above any fence of its group is rejected. Nothing here
 leaves Spark's own functions.
@@ -29,6 +29,7 @@ RATES = {
     "symbol_rate": 0.01,
     "line_repeat_rate": 0.1,
     "phrase_repeat_rate": 0.06,
+    "word_repeat_rate": 0.05,
     "word_length": 0.5,
 }
 #: A fence stands this many quartile spreads above the upper quartile.
@@ -69,8 +70,9 @@ def quality_signals(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``lang``, ``source`` and the counts ``n_words``,
     ``word_chars``, ``n_symbols``, ``n_lines`` (lines holding a word),
-    ``n_dup_lines`` (those equal to an earlier line) and ``n_repeat_words`` (words in
-    eight-word phrases that occur twice or more). A null text counts as empty.
+    ``n_dup_lines`` (those equal to an earlier line), ``n_twin_words`` (words equal to the
+    word before) and ``n_repeat_words`` (words in eight-word phrases that occur twice or
+    more). A null text counts as empty.
     """
     line_has_word = lambda line: line.rlike(WORD)
     texts = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"))
@@ -91,6 +93,9 @@ def quality_signals(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.size(F.filter("words", lambda word, i: word == F.get("words", i - 1)))
+        .cast("long")
+        .alias("n_twin_words"),
         _joined("words", 1).alias("pairs"),
     )
     # a phrase that repeats holds a run of four words that repeats; most texts have none
@@ -128,6 +133,7 @@ def _with_rates(signals: DataFrame) -> DataFrame:
             "symbol_rate": share("n_symbols", "word_chars"),
             "line_repeat_rate": share("n_dup_lines", "n_lines"),
             "phrase_repeat_rate": share("n_repeat_words", "n_words"),
+            "word_repeat_rate": share("n_twin_words", "n_words"),
             "word_length": share("word_chars", "n_words"),
         }
     )

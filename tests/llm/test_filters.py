@@ -19,6 +19,16 @@ def test_quality_signals_and_verdicts(spark):
     assert got[48].base_failed and got[48].n_repeat_words == 400
 
 
+def test_words_repeated_in_place_are_rejected(spark):
+    # made-up junk: each word six times, so that no phrase of eight words occurs twice
+    junk = " ".join(word for word in prose(5, 12).split() for _ in range(6))
+    texts = [prose(i, 60) for i in range(40)] + [junk]
+    got = {r.doc_id: r for r in judge_quality(documents(spark, texts)).collect()}
+    assert all(got[i].kept for i in range(40))
+    assert (got[40].n_repeat_words, got[40].base_failed, got[40].kept) == (0, False, False)
+    assert got[40].n_twin_words >= 60
+
+
 def test_benchmark_windows_are_found_whatever_their_case(spark):
     item = prose(1, 20)
     words = item.split()
