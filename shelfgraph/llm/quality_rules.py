@@ -1,9 +1,9 @@
 """Quality rules whose cutoffs follow the data of each language and source.
 
 Every document gets a few rates of trouble: symbols, repeated lines, repeated
-phrases, words said again at once, overlong words. Quantile sketches of these rates are built for each language and source,
-merged to one sketch a language where a source has few documents, and turned into
-upper fences. A document above any fence of its group is rejected. Nothing here
+phrases, words said again at once, overlong words. Quantile sketches of these rates are built for each language and source
+and merged to one sketch a language. The quantiles of both, weighted by the size of the
+source, give upper fences. A document above any fence of its group is rejected. Nothing here
 leaves Spark's own functions.
 """
 
@@ -34,8 +34,9 @@ RATES = {
 }
 #: A fence stands this many quartile spreads above the upper quartile.
 FENCE_SPREADS = 5.0
-#: A source with fewer documents in a language uses the fences of the language.
-MIN_GROUP = 200
+#: A source with so many documents in a language counts as much as the whole language;
+#: its weight grows smoothly with its size.
+EVEN_GROUP = 200
 #: Accuracy of the sketches: about 0.7 percent of rank.
 SKETCH_K = 400
 
@@ -152,11 +153,16 @@ def adaptive_fences(rates: DataFrame) -> DataFrame:
     languages = sketches.groupBy("lang").agg(
         *[F.kll_merge_agg_double(r, F.lit(SKETCH_K)).alias(f"all_{r}") for r in RATES]
     )
-    own = F.col("n") >= MIN_GROUP
+    own = F.col("n") / (F.col("n") + EVEN_GROUP)
+
+    def quantile(rate: str, rank: float) -> Column:
+        of_source, of_language = (
+            F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for sketch in (rate, f"all_{rate}")
+        )
+        return own * of_source + (1 - own) * of_language
 
     def fence(rate: str) -> Column:
-        sketch = F.when(own, F.col(rate)).otherwise(F.col(f"all_{rate}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = quantile(rate, 0.25), quantile(rate, 0.75)
         return high + FENCE_SPREADS * F.greatest(high - low, F.lit(RATES[rate]))
 
     return sketches.join(

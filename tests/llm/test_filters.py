@@ -1,6 +1,6 @@
 from shelfgraph.llm.decontamination import find_contamination
 from shelfgraph.llm.license_scan import NOTICES, scan_licenses
-from shelfgraph.llm.quality_rules import judge_quality
+from shelfgraph.llm.quality_rules import RATES, adaptive_fences, judge_quality
 from tests.llm.support import ODD_TEXTS, documents, prose
 
 
@@ -29,6 +29,15 @@ def test_words_repeated_in_place_are_rejected(spark):
     assert got[40].n_twin_words >= 60
 
 
+def test_small_sources_move_their_fences_by_their_size(spark):
+    lengths = [("a", 5.0)] * 300 + [("b", 8.0)] * 50
+    rows = [("en", source, *[x if r == "word_length" else 0.0 for r in RATES]) for source, x in lengths]
+    rates = spark.createDataFrame(rows, ["lang", "source", *RATES])
+    got = {r.source: r.max_word_length for r in adaptive_fences(rates).collect()}
+    # 50 documents weigh a fifth: 5 + 3 / 5, and five spreads of 0.5
+    assert abs(got["b"] - 8.1) < 1e-9 and abs(got["a"] - 7.5) < 1e-9
+
+
 def test_benchmark_windows_are_found_whatever_their_case(spark):
     item = prose(1, 20)
     words = item.split()
