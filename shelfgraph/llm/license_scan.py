@@ -94,6 +94,11 @@ class LicenseAutomaton:
         self.sizes = [len(words) for words, _, _ in texts]
         self.labels = [label for _, label, _ in texts]
         self.is_phrase = [phrase for _, _, phrase in texts]
+        #: Words in the shortest stretch that can hold a phrase or a long run.
+        self.shortest = min(
+            [size for size, phrase in zip(self.sizes, self.is_phrase) if phrase and size]
+            + [MIN_RUN]
+        )
         #: For each state, the texts its runs occur in with their end there.
         self.ends: list[dict[int, int]] = [{}]
         for number, (words, _, _) in enumerate(texts):
@@ -154,7 +159,8 @@ class LicenseAutomaton:
         numbers = np.array([self.numbers.get(w, -1) for w in words], dtype=np.int32)
         known = np.flatnonzero(np.diff(np.r_[False, numbers >= 0, False]))
         phrases, runs = [], []
-        for start, end in known.reshape(-1, 2)[(known[1::2] - known[::2]) > 2].tolist():
+        long_enough = known[1::2] - known[::2] >= self.shortest
+        for start, end in known.reshape(-1, 2)[long_enough].tolist():
             state = length = 0
             for at, word in enumerate(numbers[start:end].tolist(), start + 1):
                 before, reached = state, length

@@ -76,3 +76,10 @@ def test_short_grants_label_a_document_without_counting_as_phrases(spark):
     assert [got[i].labels for i in range(3)] == [["gpl"], ["bsd"], []]
     assert [got[i].score for i in range(2)] == [1.0, 1.0] and got[2].score < 0.6
     assert all(r.phrase_starts == [] and r.phrase_labels == [] for r in got.values())
+
+
+def test_licence_phrases_of_one_or_two_words_are_found(spark):
+    docs = documents(spark, ["some cc0 text", "it is public domain now"])
+    found = scan_licenses(docs, phrases={"CC0": "cc0", "public domain": "public-domain"})
+    got = {r.doc_id: (r.phrase_starts, r.labels) for r in found.collect()}
+    assert got == {0: ([1], ["cc0"]), 1: ([2], ["public-domain"])}
