@@ -12,7 +12,6 @@ own: as runs they would hide the shorter ones of a notice that ends with the sam
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -178,22 +177,47 @@ class LicenseAutomaton:
                 runs.append((end, length, state))
         return phrases, runs
 
-    def covered(self, runs: list[tuple[int, int, int]]) -> dict[str, float]:
-        """The largest share of each label's notice that a chain of runs covers."""
-        best: dict[str, float] = defaultdict(float)
-        chains: dict[int, tuple[int, int, int]] = {}
+    def covered(self, runs: list[tuple[int, int, int]]) -> list[dict]:
+        """Where chains of runs cover notices: label, start and end word, share covered."""
+        chains: list[dict] = []
+        latest: dict[int, dict] = {}
         for end, length, state in runs:
             for number, place in self.ends[state].items():
                 if self.is_phrase[number]:
                     continue
-                text_end, notice_end, total = chains.get(number, (-MAX_GAP, 0, 0))
-                if end - length - text_end > MAX_GAP or place <= notice_end:
-                    notice_end = total = 0
-                total += min(length, place - notice_end, length if not total else end - text_end)
-                chains[number] = (end, place, total)
-                label = self.labels[number]
-                best[label] = max(best[label], total / self.sizes[number])
-        return {label: min(share, 1.0) for label, share in best.items()}
+                chain = latest.get(number)
+                if (
+                    chain is None
+                    or end - length - chain["end"] > MAX_GAP
+                    or place <= chain["place"]
+                ):
+                    chain = {"number": number, "start": end - length, "total": length}
+                    latest[number] = chain
+                    chains.append(chain)
+                else:
+                    chain["total"] += min(length, place - chain["place"], end - chain["end"])
+                chain.update(end=end, place=place)
+        return [
+            {
+                "label": self.labels[chain["number"]],
+                "start": chain["start"],
+                "end": chain["end"],
+                "share": min(chain["total"] / self.sizes[chain["number"]], 1.0),
+            }
+            for chain in chains
+        ]
+
+    def whole_places(self, words: list[bytes]) -> list[dict]:
+        """Where phrases stand whole, in the form of ``covered``."""
+        return [
+            {
+                "label": self.labels[number],
+                "start": start,
+                "end": start + self.sizes[number],
+                "share": 1.0,
+            }
+            for start, number in self.scan(words)[0]
+        ]
 
 
 def scan_licenses(
@@ -209,7 +233,10 @@ def scan_licenses(
     0, of all whole phrases), ``phrase_labels``, ``labels`` (those and the labels of
     whole grants and of notices covered to 60 percent or more; both distinct and sorted)
     and ``score``: 1 with a phrase or grant, otherwise the largest share of a notice
-    found. Null and empty texts have no words and no labels.
+    found. ``spans`` has the places of all grants and of all parts of notices: ``label``,
+    ``start``, ``end`` (the word after the last) and the ``share`` of the notice that is
+    covered, also where that is too little for a label. Null and empty texts have no words
+    and no labels.
     """
     automata = docs.sparkSession.sparkContext.broadcast(
         (LicenseAutomaton(phrases, notices), LicenseAutomaton(grants, {}))
@@ -222,17 +249,19 @@ def scan_licenses(
             for data in byte_texts(batch.column("text")):
                 words = words_of(data)
                 found, runs = machine.scan(words)
-                shares = machine.covered(runs)
-                granted = {granting.labels[number] for _, number in granting.scan(words)[0]}
+                spans = machine.covered(runs) + granting.whole_places(words)
                 named = {machine.labels[number] for _, number in found}
-                noticed = {label for label, share in shares.items() if share >= MIN_COVERED}
+                noticed = {span["label"] for span in spans if span["share"] >= MIN_COVERED}
                 rows.append(
                     {
                         "n_words": len(words),
                         "phrase_starts": sorted(start for start, _ in found),
                         "phrase_labels": sorted(named),
-                        "labels": sorted(named | granted | noticed),
-                        "score": 1.0 if found or granted else max(shares.values(), default=0.0),
+                        "labels": sorted(named | noticed),
+                        "score": 1.0
+                        if found
+                        else max((span["share"] for span in spans), default=0.0),
+                        "spans": sorted(spans, key=lambda span: (span["start"], span["end"])),
                     }
                 )
             table = pa.RecordBatch.from_pylist(rows, schema=_RESULT)
@@ -244,7 +273,8 @@ def scan_licenses(
         scan,
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long,"
         " phrase_starts array<long>, phrase_labels array<string>, labels array<string>,"
-        " score double",
+        " score double,"
+        " spans array<struct<label: string, start: long, end: long, share: double>>",
     )
 
 
@@ -255,5 +285,15 @@ _RESULT = pa.schema(
         "phrase_labels": pa.list_(pa.string()),
         "labels": pa.list_(pa.string()),
         "score": pa.float64(),
+        "spans": pa.list_(
+            pa.struct(
+                {
+                    "label": pa.string(),
+                    "start": pa.int64(),
+                    "end": pa.int64(),
+                    "share": pa.float64(),
+                }
+            )
+        ),
     }
 )

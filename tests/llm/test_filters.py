@@ -83,3 +83,14 @@ def test_licence_phrases_of_one_or_two_words_are_found(spark):
     found = scan_licenses(docs, phrases={"CC0": "cc0", "public domain": "public-domain"})
     got = {r.doc_id: (r.phrase_starts, r.labels) for r in found.collect()}
     assert got == {0: ([1], ["cc0"]), 1: ([2], ["public-domain"])}
+
+
+def test_notices_and_grants_have_places(spark):
+    size = len(NOTICES["bsd"].split())
+    texts = [f"one two {NOTICES['bsd']} and more, under the GPL", None]
+    got = {r.doc_id: r.spans for r in scan_licenses(documents(spark, texts)).collect()}
+    assert [tuple(span) for span in got[0]] == [
+        ("bsd", 2, 2 + size, 1.0),
+        ("gpl", size + 4, size + 7, 1.0),
+    ]
+    assert got[1] == []
