@@ -122,14 +122,16 @@ class ByteNetwork:
 def train_languages(labelled: DataFrame) -> ByteNetwork:
     """Train on a sample of ``text`` and ``lang`` with about 300 texts a language.
 
-    Texts are chosen by their hash, so a rerun draws the same sample. Rows without a
-    text or a language teach nothing.
+    Texts are chosen by their hash, so a rerun draws the same sample. Copies of a text in
+    a language count once. Rows without a text or a language teach nothing.
     """
     usable = labelled.where("text <> '' AND lang IS NOT NULL").select("text", "lang")
-    counts = usable.groupBy("lang").agg(F.count("*").alias("n"))
+    # hashes are enough to count with; only the texts drawn are compared themselves
+    counts = usable.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     sample = usable.join(counts, "lang").where(draw < SAMPLE_TEXTS / F.col("n"))
-    rows = sample.select("lang", F.col("text").cast("binary").alias("text")).collect()
+    distinct = sample.select("lang", F.col("text").cast("binary").alias("text")).distinct()
+    rows = distinct.collect()
     rows = sorted((bytes(r.text), r.lang) for r in rows)
     return ByteNetwork.train([text for text, _ in rows], [lang for _, lang in rows])
 

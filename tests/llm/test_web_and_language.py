@@ -1,7 +1,7 @@
 import base64
 import hashlib
 
-from shelfgraph.llm.language_id import identify_language, train_languages
+from shelfgraph.llm.language_id import ByteNetwork, identify_language, train_languages
 from shelfgraph.llm.web_archive import archive_pages
 from shelfgraph.storage import new_output_dir
 from tests.llm.support import ODD_TEXTS, documents
@@ -37,3 +37,10 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert (got[0].lang_pred, got[1].lang_pred) == ("en", "de")
     assert [got[i].lang_pred for i in (2, 3, 4, 9)] == ["und"] * 4
     assert all(0 <= r.score <= 1 for r in got.values())
+
+
+def test_copies_of_a_text_enter_the_training_sample_once(spark, monkeypatch):
+    monkeypatch.setattr(ByteNetwork, "train", lambda texts, labels: texts)
+    texts = [f"text {i}" for i in range(200)]
+    drawn = train_languages(documents(spark, texts + ["text 7"] * 2000))
+    assert drawn == sorted(text.encode() for text in texts)
