@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgraph.llm.bit_sliced_search import top_by_inner_product
 from shelfgraph.llm.byte_bpe import decode, encode
 from shelfgraph.llm.decontamination import find_contamination
+from shelfgraph.llm.hard_negatives import mine_hard_negatives
 from shelfgraph.llm.language_id import identify_language, train_languages
 from shelfgraph.llm.license_scan import scan_licenses
 from shelfgraph.llm.near_duplicates import near_duplicate_classes
+from shelfgraph.llm.periodic_runs import collapse_periodic_runs
 from shelfgraph.llm.prefix_tokens import prefix_token_counts
 from shelfgraph.llm.quality_rules import judge_quality
 from shelfgraph.llm.substring_dedup import remove_repeated_passages
@@ -149,3 +152,31 @@ def web_archive(spark: SparkSession, folder: str) -> DataFrame:
         "url_key",
         "captured_at",
     )
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's strongest periodic run, and digests of its runs and collapsed text."""
+    top = F.get("runs", F.col("strongest"))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    listed = F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    return collapse_periodic_runs(docs).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        top.start.alias("start"),
+        top.length.alias("length"),
+        top.period.alias("period"),
+        F.floor(1000 * top.length / top.period).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def closest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches by inner product of every twentieth vector, among all vectors."""
+    vectors = _table(spark, folder, "embeddings")
+    return top_by_inner_product(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def hard_negative_report(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector for its five best positives."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
