@@ -15,10 +15,12 @@ from shelfgraph.operators import louvain as lv
 from shelfgraph.operators import nearest as geo_nearest
 from shelfgraph.operators import pagerank as pr
 from shelfgraph.operators import paths
+from shelfgraph.operators import shared_neighbours as sn
 from shelfgraph.operators import similarity as sim
 from shelfgraph.operators.components import connected_components
 from shelfgraph.plans import retail
 from shelfgraph.plans.graph import EDGE_ENDS, NODE_KEYS, RetailGraph
+from shelfgraph.storage import cut_lineage
 
 # ---------------------------------------------------------------- PageRank
 
@@ -57,6 +59,26 @@ def pagerank_top_per_category(g: RetailGraph, k: int = 10) -> DataFrame:
     )
 
 
+def pagerank_personalized(g: RetailGraph, source: str = "232", damping: float = 0.85) -> DataFrame:
+    """Every product's PageRank restarted at one customer, and whether they bought it.
+
+    The products not bought, best score first, are recommendations. Without such a customer
+    there are no rows.
+    """
+    scores = pr.pagerank(g.purchase_nodes, g.purchase_projection, damping=damping, restart=("Customer", source))
+    bought = (
+        g.purchased.filter(F.col("customer_id") == source)
+        .select(F.col("product_id").alias("id"), F.lit(True).alias("purchased"))
+        .distinct()
+    )
+    known = g.customers.filter(F.col("customer_id") == source).select(F.lit("Product").alias("label")).limit(1)
+    return (
+        scores.join(F.broadcast(known), "label", "left_semi")
+        .join(bought, "id", "left")
+        .select(F.col("id").alias("product"), "score", F.coalesce("purchased", F.lit(False)).alias("purchased"))
+    )
+
+
 # ---------------------------------------------------------------- similarity
 
 
@@ -66,15 +88,8 @@ def _customer_names(g: RetailGraph, label_col: str, id_col: str, out: str) -> Da
     )
 
 
-def _similar(g: RetailGraph, measure: str, k: int) -> DataFrame:
-    """Per-node top-k partners; ``(label1, id1, label2, id2, score, rank)``."""
-    adj = sim.adjacency(g.purchase_projection)
-    if measure == "jaccard":
-        pairs = sim.mirror(sim.jaccard_pairs(adj), "similarity").withColumnRenamed("similarity", "score")
-    else:
-        pairs = sim.mirror(sim.adamic_adar_pairs(adj, g.purchase_projection), "score")
-    ranked = sim.top_per_node(pairs, "score", k)
-    return ranked.select("label1", "id1", "label2", "id2", "score", F.col("rank").cast("int").alias("rank"))
+def _neighbourhoods(g: RetailGraph) -> sn.Neighbourhoods:
+    return sn.neighbourhoods(sim.adjacency(g.purchase_projection))
 
 
 def node_similarity(g: RetailGraph, k: int = 10) -> DataFrame:
@@ -100,8 +115,74 @@ def node_similarity(g: RetailGraph, k: int = 10) -> DataFrame:
 
 def similar_nodes_top10(g: RetailGraph, k: int = 10) -> DataFrame:
     """For every node, its ``k`` most similar same-label nodes."""
-    return _similar(g, "jaccard", k).select(
-        "label1", "id1", "rank", "label2", "id2", F.col("score").alias("similarity")
+    return sn.top_partners(_neighbourhoods(g), sn.jaccard(), k).select(
+        "label1", "id1", F.col("rank").cast("int").alias("rank"), "label2", "id2", F.col("score").alias("similarity")
+    )
+
+
+def similar_nodes_threshold(g: RetailGraph, threshold: str = "0.2") -> DataFrame:
+    """Every pair of customers and of products whose Jaccard similarity reaches ``threshold``."""
+    return sn.similar_pairs(_neighbourhoods(g), threshold)
+
+
+def recommend_products(g: RetailGraph, k: int = 10) -> DataFrame:
+    """For each customer, the ``k`` unbought products most similar to those they have.
+
+    A product scores the similarities that the customer's products list for it among their
+    own ten most similar ones. These have six decimals and are added as whole millionths, so
+    equal scores are equal whatever the order of the sum.
+    """
+    bought = cut_lineage(g.purchased.select("customer_id", "product_id").distinct())
+    similar = similar_nodes_top10(g).filter(F.col("label1") == "Product")
+    lists = similar.select(
+        F.col("id1").alias("product_id"),
+        F.col("id2").alias("other"),
+        F.round(F.col("similarity") * 1_000_000).cast("long").alias("millionths"),
+    )
+    scored = (
+        bought.join(lists, "product_id")
+        .groupBy("customer_id", F.col("other").alias("product_id"))
+        .agg(F.sum("millionths").alias("score"))
+        .join(bought, ["customer_id", "product_id"], "left_anti")
+    )
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return (
+        scored.withColumn("rank", F.row_number().over(best_first))
+        .filter(F.col("rank") <= k)
+        .select("customer_id", "rank", "product_id", (F.col("score") / 1_000_000).alias("score"))
+    )
+
+
+def resale_link_backtest(g: RetailGraph, cut_off: str = "2024-07-01", k: int = 10) -> DataFrame:
+    """Predict each customer's next resale partners, and check them against later resales.
+
+    The ``k`` predictions are the best Adamic-Adar candidates among the resales before
+    ``cut_off``. ``came_true`` tells whether the two traded from that day on, in either
+    direction. Self-sales don't count.
+    """
+    label = F.lit("Customer")
+    ends = g.sold_to.filter("selling_customer_id <> buying_customer_id")
+    seller, buyer = F.col("selling_customer_id"), F.col("buying_customer_id")
+    both = ends.select(seller.alias("a"), buyer.alias("b"), "selling_date").unionByName(
+        ends.select(buyer.alias("a"), seller.alias("b"), "selling_date")
+    )
+    earlier = F.col("selling_date") < F.lit(cut_off).cast("date")
+    partners = cut_lineage(
+        both.groupBy("a", "b").agg(F.bool_or(earlier).alias("past"), F.bool_or(~earlier).alias("later"))
+    )
+    past = partners.filter("past").select(
+        label.alias("src_label"), F.col("a").alias("src_id"), label.alias("dst_label"), F.col("b").alias("dst_id")
+    )
+    candidates = sim.mirror(sim.adamic_adar_pairs(sim.adjacency(past), past), "score")
+    best = sim.top_per_node(candidates, "score", k).select(
+        F.col("id1").alias("a"), F.col("id2").alias("b"), F.col("rank").cast("int").alias("rank"), "score"
+    )
+    return best.join(partners.filter("later").select("a", "b", "later"), ["a", "b"], "left").select(
+        F.col("a").alias("customer_id"),
+        "rank",
+        F.col("b").alias("partner_id"),
+        "score",
+        F.coalesce("later", F.lit(False)).alias("came_true"),
     )
 
 
@@ -113,10 +194,11 @@ def adamic_adar(g: RetailGraph, k: int = 10) -> DataFrame:
 
 def adamic_adar_per_node(g: RetailGraph, k: int = 10) -> DataFrame:
     """For every node, its ``k`` best Adamic-Adar link candidates."""
-    return _similar(g, "adamic_adar", k).select(
+    sets = _neighbourhoods(g)
+    return sn.top_partners(sets, sn.adamic_adar(sets.hub_weights), k).select(
         F.col("label1").alias("label"),
         F.col("id1").alias("id"),
-        "rank",
+        F.col("rank").cast("int").alias("rank"),
         F.col("label2").alias("other_label"),
         F.col("id2").alias("other_id"),
         "score",
@@ -181,6 +263,28 @@ def nearest_customers_nested(g: RetailGraph, k: int = 5) -> DataFrame:
     )
 
 
+def leftover_offers(g: RetailGraph, day: str = "2024-12-31", k: int = 5) -> DataFrame:
+    """Who could take what is left over on ``day``: the ``k`` nearest buyers of the product.
+
+    A leftover was bought by that day, hasn't expired, isn't used up and wasn't resold.
+    """
+    on = F.lit(day).cast("date")
+    leftovers = cut_lineage(
+        g.purchases.filter((F.col("purchase_date") <= on) & (F.col("expiry_date") >= on))
+        .filter((F.col("percentage_consumed") < 100) & F.col("buying_customer_id").isNull())
+        .select("customer_id", F.col("product_name").alias("product_id"), "purchase_date")
+        .dropna()
+        .distinct()
+    )
+    offered = g.purchased.join(leftovers.select("product_id").distinct(), "product_id", "left_semi")
+    near = geo_nearest.nearest_in_group(
+        located_customers(g), leftovers, offered.select("customer_id", "product_id"), "product_id", k
+    )
+    return leftovers.join(near, ["customer_id", "product_id"]).select(
+        "customer_id", "product_id", "purchase_date", "rank", "neighbor_id", "distance"
+    )
+
+
 # ---------------------------------------------------------------- paths
 
 PATH_EDGE_TYPES = ("PURCHASED", "CONSUMED", "SOLD_TO", "LOCATED_AT")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfgraph.operators import basket, profile
+from shelfgraph.operators.changes import table_changes
 from shelfgraph.plans import analyses, load
 from shelfgraph.plans.graph import EDGE_ENDS, EDGE_TYPES, NODE_KEYS, NODE_LABELS, RetailGraph, load_graph
 from shelfgraph.sources.parquet import read_tables, write_tables
@@ -148,6 +149,32 @@ def apply_purchase_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     return _report(spark, counts)
 
 
+def write_changes(spark: SparkSession, before_dir: str, after_dir: str, out_dir: str) -> DataFrame:
+    """Write and return the change log between two written versions of a graph.
+
+    One row for each node or edge that was added, removed or changed: ``table_name``,
+    ``key``, ``change`` and ``changed_columns``.
+    """
+    before, after = (read_graph(spark, d, GRAPH_TABLES) for d in (before_dir, after_dir))
+    log = None
+    for name in GRAPH_TABLES:
+        part = table_changes(before[name], after[name], _identity(name)).select(
+            F.lit(name).alias("table_name"), "key", "change", "changed_columns"
+        )
+        log = part if log is None else log.unionByName(part)
+    paths = write_tables({"changes": log}, out_dir)
+    return spark.read.parquet(paths["changes"])
+
+
+def graph_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The change log of the second load: what the corrections batch added or changed."""
+    stored_dir, merged_dir = (new_output_dir(spark, name) for name in ("graph", "graph-merged"))
+    build_property_graph(spark, base_dir, stored_dir).collect()
+    batch = load_graph(spark, base_dir, purchases_table="purchase_corrections")
+    apply_batch(spark, stored_dir, batch, "purchase_corrections", merged_dir)
+    return write_changes(spark, stored_dir, merged_dir, new_output_dir(spark, "graph-changes"))
+
+
 def graph_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every node and edge table to Parquet, read back with the written schema, compare.
 

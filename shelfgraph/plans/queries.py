@@ -179,6 +179,10 @@ def pagerank_top_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyses.pagerank_top_per_category(load_graph(spark, base_dir))
 
 
+def pagerank_personalized(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.pagerank_personalized(load_graph(spark, base_dir))
+
+
 def node_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyses.node_similarity(load_graph(spark, base_dir))
 
@@ -187,6 +191,18 @@ def similar_nodes_top10(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyses.similar_nodes_top10(load_graph(spark, base_dir))
 
 
+def similar_nodes_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.similar_nodes_threshold(load_graph(spark, base_dir))
+
+
+def recommend_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.recommend_products(load_graph(spark, base_dir))
+
+
+def resale_link_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.resale_link_backtest(load_graph(spark, base_dir))
+
+
 def adamic_adar(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyses.adamic_adar(load_graph(spark, base_dir))
 
@@ -206,6 +222,10 @@ def nearest_customers_nested(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyses.nearest_customers_nested(load_graph(spark, base_dir))
 
 
+def leftover_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.leftover_offers(load_graph(spark, base_dir))
+
+
 # ---------------------------------------------------------------- paths
 
 
@@ -280,6 +300,10 @@ def apply_purchase_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.apply_purchase_corrections(spark, base_dir)
 
 
+def graph_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.graph_changes(spark, base_dir)
+
+
 def graph_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.graph_roundtrip(spark, base_dir)
 
