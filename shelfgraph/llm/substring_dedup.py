@@ -6,7 +6,7 @@ that also starts in a document with a smaller id is removed.
 Shuffling a hash of every window would cost several times the corpus, so a
 count-min sketch comes first. Each window is counted under its anchor, the
 smallest hash among the shorter runs inside it; neighbouring windows share
-anchors, so a document has about one anchor for every twenty words. Equal windows
+anchors, so a document has about one anchor for every thirteen words. Equal windows
 have equal anchors, hence the count of an anchor, and the sketch's estimate of it,
 never lies below the number of documents that hold the window. Partition sketches
 are merged, and only windows estimated to repeat go on to the exact grouping. No
@@ -33,7 +33,7 @@ from shelfgraph.llm.words import (
 )
 
 #: Words in the runs whose smallest hash is a window's anchor.
-ANCHOR_WORDS = 8
+ANCHOR_WORDS = 25
 
 SKETCH_ROWS = 3
 #: Cells in one block of the sketch; blocks are merged independently.
@@ -61,7 +61,7 @@ def _anchors(words: np.ndarray, window: int) -> np.ndarray:
 def _cell_bits(docs: DataFrame) -> int:
     """Sketch width for about two cells an anchor, from the bytes of text."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return min(MAX_CELL_BITS, max(20, int(size // 60).bit_length()))
+    return min(MAX_CELL_BITS, max(20, int(size // 40).bit_length()))
 
 
 def _merge_counts(cells: list[np.ndarray], repeated: list[np.ndarray]):
