@@ -9,7 +9,9 @@ pairs less often. Texts that meet are compared exactly before they are linked.
 A group of copies never becomes a list of all its pairs. Documents with equal bags are
 represented by one of them, each bucket first compares its members with its most typical
 one, and members already linked to each other aren't compared again. Buckets that still
-hold several groups get more pivots, up to all their members.
+hold several groups get more pivots. What is left then is compared in blocks: a task gets a
+few hundred texts at once, counts the common runs of all of them by matrix products, and
+returns which groups are linked, not which texts.
 """
 
 from __future__ import annotations
@@ -30,8 +32,12 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_SIZE = 5
-#: Pivots of a large bucket in the first rounds; in the last, every member is one.
+#: Pivots of a large bucket in the rounds before its members are compared in blocks.
 PIVOTS = (1, 16)
+#: Texts in a block, and the word runs that they may have together, unless one has more.
+BLOCK_TEXTS, BLOCK_RUNS = 512, 2_000_000
+#: Distinct word runs in one matrix product.
+COLUMNS_AT_ONCE = 4096
 #: Members of a bucket that are all compared with each other in the second round.
 SMALL_BUCKET = 64
 #: Items signed together, to keep the arrays in the processor's cache.
@@ -179,6 +185,76 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["pivot", "doc_id"]).filter(pa.array(keep, pa.bool_()))
 
 
+def common_runs(bags: list[Bag], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many runs each text of ``left`` has in common with each other one of ``right``.
+
+    A run that occurs ``n`` times counts as ``n`` different ones, so the smaller count of two is
+    the number of those that both have, and a product of 0-1 matrices adds them up.
+    """
+    owner = np.repeat(np.arange(len(bags)), [n.sum() for _, n in bags])
+    items = np.concatenate([np.repeat(x, n) for x, n in bags])
+    repeat = np.concatenate([np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) for _, n in bags])
+    _, column, count = np.unique(
+        mix(items + repeat.astype(np.uint64) * _OTHER), return_inverse=True, return_counts=True
+    )
+    shared = count[column] > 1
+    owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.zeros((len(left), len(right)), dtype=np.float32)
+    for first in range(0, column.max(initial=-1) + 1, COLUMNS_AT_ONCE):
+        a, b = np.searchsorted(column, [first, first + COLUMNS_AT_ONCE])
+        has = np.zeros((len(bags), COLUMNS_AT_ONCE), dtype=np.float32)
+        has[owner[a:b], column[a:b] - first] = 1
+        total += has[left] @ has[right].T
+    return total
+
+
+def _link_block(table: pa.Table) -> pa.Table:
+    """The pairs of groups that a text of one slot links to a text of the other."""
+    classes = table.column("class_id").combine_chunks()
+    known = classes.dictionary_encode()
+    group = known.indices.to_numpy()
+    slot, low, high = (table.column(c).to_numpy() for c in ("slot", "low", "high"))
+    left, right = np.flatnonzero(slot == low), np.flatnonzero(slot == high)
+    links = np.zeros((0, 2), dtype=np.int64)
+    if len(known.dictionary) > 1 and len(left) and len(right):
+        bags = [bag(data) for data in byte_texts(table.column("text").combine_chunks())]
+        sizes = np.array([n.sum() for _, n in bags], dtype=np.float64)
+        common = common_runs(bags, left, right)
+        whole = sizes[left][:, None] + sizes[right] - common
+        a, b = np.nonzero((common >= SIMILARITY * whole) & (group[left][:, None] != group[right]))
+        links = np.unique(np.stack([group[left[a]], group[right[b]]], axis=1), axis=0)
+    ends = [known.dictionary.take(pa.array(links[:, i])) for i in (0, 1)]
+    return pa.table({"pivot": ends[0], "doc_id": ends[1]})
+
+
+def _links_by_block(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between the groups of each bucket, from all pairs of its members.
+
+    A bucket is cut into slots of bounded size, and each two slots meet in one task.
+    """
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    slots = members.groupBy("bucket").agg(
+        F.ceil(
+            F.greatest(F.count("*") / F.lit(BLOCK_TEXTS), F.sum("size") / F.lit(BLOCK_RUNS))
+        ).alias("slots")
+    )
+    slot, other = F.col("slot"), F.col("other")
+    cells = (
+        members.select("bucket", "doc_id", "class_id")
+        .join(slots, "bucket")
+        .withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.col("slots")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1)))
+        .select("bucket", "doc_id", "class_id", "slot", F.least(slot, other).alias("low"), F.greatest(slot, other).alias("high"))
+    )
+    return (
+        cells.join(texts, "doc_id")
+        .groupBy("bucket", "low", "high")
+        .applyInArrow(_link_block, f"pivot {id_type}, doc_id {id_type}")
+    )
+
+
 def _can_reach(common: Column, size: Column, other: Column) -> Column:
     """Whether bags of these sizes are similar enough if they have ``common`` runs in common."""
     return common * (1 + SIMILARITY) >= SIMILARITY * (size + other)
@@ -227,19 +303,16 @@ def _hopeful(members: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _pairs(members: DataFrame, slots: int | None) -> DataFrame:
+def _pairs(members: DataFrame, slots: int) -> DataFrame:
     """Pairs of a bucket's pivots with its members in other groups, of similar size.
 
     A bucket is cut into slots by document, and the most typical member of each slot is
-    a pivot. In small buckets, from the second round on, every member is one, and without
-    a number of slots this holds for all buckets. After the first round a pair is taken
-    from the first bucket that it has in common only; if that one is no longer open, the
-    pair is settled.
+    a pivot. In small buckets, from the second round on, every member is one. After the
+    first round a pair is taken from the first bucket that it has in common only; if that
+    one is no longer open, the pair is settled.
     """
-    slot = F.col("doc_id")
-    if slots == 1:
-        slot = F.lit(0)
-    elif slots:
+    slot = F.lit(0)
+    if slots > 1:
         few = F.pmod(F.xxhash64("doc_id"), F.lit(slots))
         slot = F.struct(few, F.when(F.col("members") <= SMALL_BUCKET, F.col("doc_id")))
     pivots = (
@@ -311,7 +384,7 @@ def _linked_classes(docs: DataFrame, signed: DataFrame) -> DataFrame:
     )
     id_type = docs.schema["doc_id"].dataType.simpleString()
     classes = None
-    for slots in (*PIVOTS, None):
+    for slots in PIVOTS:
         pivot_texts = texts.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text"))
         found = (
             _pairs(members.join(signed.select("doc_id", "bands"), "doc_id"), slots)
@@ -323,8 +396,6 @@ def _linked_classes(docs: DataFrame, signed: DataFrame) -> DataFrame:
         if classes is not None:
             found = found.unionByName(classes.toDF("doc_id", "pivot"))
         classes = connected_components(found, "pivot", "doc_id")
-        if slots is None:
-            break
         if slots > 1:
             members = members.where(F.col("members") > SMALL_BUCKET)
         regrouped = (
@@ -336,8 +407,9 @@ def _linked_classes(docs: DataFrame, signed: DataFrame) -> DataFrame:
         open_members = cut_lineage(_unsettled(regrouped).drop("members"))
         members = cut_lineage(_unsettled(_hopeful(open_members, texts)))
         if members.isEmpty():
-            break
-    return classes
+            return classes
+    found = _links_by_block(members, texts).unionByName(classes.toDF("doc_id", "pivot"))
+    return connected_components(found, "pivot", "doc_id")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:

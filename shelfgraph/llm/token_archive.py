@@ -9,10 +9,13 @@ corpus and are limited to 16 bits; they are all that a decoder needs to know.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,38 +29,113 @@ MAX_BITS = 16
 STRIDE = 256
 #: Ids in a block, unless a single document has more.
 BLOCK_IDS = 1 << 19
-#: Words whose ids a Python worker remembers; then it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Words whose ids a task remembers; then it starts afresh.
+REMEMBERED_WORDS = 200_000
+#: Bytes of text whose words are encoded together, unless one text has more.
+BYTES_AT_ONCE = 1 << 22
+
+
+def _byte_letters() -> dict[int, str]:
+    """The printable letter that byte-level vocabularies write for each byte.
+
+    Visible Latin-1 characters stand for themselves, the other bytes for the letters from
+    256 on in their order.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(byte) for byte in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+class WordEncoder:
+    """Ids of single words, remembered while they fit.
+
+    The library takes most of its time to find the parts of a word: letters, single digits
+    and other marks. For lower-case Latin letters and printable ASCII these are plain, so
+    such parts go straight to the library's merge model. All other words go through the
+    whole library.
+    """
+
+    _PARTS = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
+    #: Contractions and special tokens have rules of their own.
+    _PLAIN = re.compile(rb"[!-~]+")
+    _OWN_RULES = re.compile(rb"['<]")
+    #: The first letter behind the Latin ones.
+    _LATIN_END = "\u0250"
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.letters = _byte_letters()
+        self.known: dict[bytes, bytes] = {}
+
+    def _parts(self, word: bytes) -> list[str] | None:
+        """The parts of a plain word as the merge model reads them."""
+        if self._PLAIN.fullmatch(word):
+            return None if self._OWN_RULES.search(word) else self._PARTS.findall(word.decode().lower())
+        text = word.decode()
+        plain = text.isalpha() and text == text.lower() and max(text) < self._LATIN_END
+        return ["".join(map(self.letters.__getitem__, word))] if plain else None
+
+    def __call__(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, 32 bits each."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {}
+        known, rest = self.known, []
+        for word in words:
+            if word not in known:
+                parts = self._parts(word)
+                if parts is None:
+                    rest.append(word)
+                else:
+                    ids = [token.id for part in parts for token in self.model.tokenize(part)]
+                    known[word] = array("I", ids).tobytes()
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        known.update((word, array("I", x.ids).tobytes()) for word, x in zip(rest, found))
+        return [known[word] for word in words]
+
+
+def _encode_texts(texts: pa.Array, encoder: WordEncoder, end: bytes) -> pa.Array:
+    """The ids of each text with ``end`` behind them, put together from those of its words."""
+    words = pc.ascii_split_whitespace(texts.fill_null(""))
+    ends = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
+    coded = words.flatten().dictionary_encode()
+    pieces = encoder(coded.dictionary.cast(pa.binary()).to_pylist()) + [end]
+    sizes = np.array([len(piece) // 4 for piece in pieces])
+    starts = np.cumsum(sizes) - sizes
+    ids = np.frombuffer(b"".join(pieces), dtype="<u4")
+    order = np.insert(coded.indices.to_numpy(), ends, len(pieces) - 1)
+    length = sizes[order]
+    total = np.concatenate([[0], np.cumsum(length)])
+    place = np.repeat(starts[order] - total[:-1], length) + np.arange(total[-1])
+    offsets = np.concatenate([[0], total[ends + np.arange(1, len(ends) + 1)]]) * 4
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(ids[place])]
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary())
 
 
 def encode_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``doc_id`` and the ids of ``text`` with ``end_id`` behind them, 32 bits each.
 
-    For tokenizers that drop white space: texts are cut there and each distinct word is
-    encoded once. Null texts count as empty.
+    For byte-level tokenizers that drop white space and end words with a mark: texts are cut
+    at white space and each distinct word is encoded once. Null texts count as empty.
     """
     definition = Tokenizer.from_file(tokenizer_path).to_str()
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        known: dict[bytes, bytes] = {}
+        encoder = WordEncoder(definition)
         for batch in batches:
-            texts = []
-            for data in byte_texts(batch.column("text")):
-                words = data.split()
-                new = [w for w in set(words) if w not in known]
-                if len(known) + len(new) > REMEMBERED_WORDS:
-                    known, new = {}, list(set(words))
-                found = tokenizer.encode_batch_fast(
-                    [w.decode() for w in new], add_special_tokens=False
-                )
-                for word, encoding in zip(new, found):
-                    known[word] = np.array(encoding.ids, dtype="<u4").tobytes()
-                texts.append(b"".join([*map(known.__getitem__, words), end]))
-            yield pa.RecordBatch.from_pydict(
-                {"doc_id": batch.column("doc_id"), "ids": pa.array(texts, pa.binary())}
-            )
+            texts = batch.column("text")
+            sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
+            cuts = np.flatnonzero(np.diff(sizes // BYTES_AT_ONCE, prepend=0, append=np.inf))
+            for first, last in zip(np.r_[0, cuts], cuts):
+                if first < last:
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch.column("doc_id").slice(first, last - first),
+                            _encode_texts(texts.slice(first, last - first), encoder, end),
+                        ],
+                        names=["doc_id", "ids"],
+                    )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, ids binary")
