@@ -22,31 +22,81 @@ from shelfgraph.storage import cut_lineage
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.select(*COLUMNS).join(dropped, "doc_id", "left_anti")
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Documents with a ``key`` of their own, even where ids are missing or shared.
+
+    The key is the id. Rows without an id and rows that share one get a negative hash of
+    their content instead, and ``shared`` is true for them. Rows that are equal in all columns
+    have equal keys.
+    """
+    shared = cut_lineage(
+        docs.groupBy("doc_id")
+        .agg(F.count("*").alias("n"))
+        .where("n > 1 OR doc_id IS NULL")
+        .select(F.col("doc_id").alias("shared_id"), F.lit(True).alias("shared"))
+    )
+    content = -1 - F.pmod(F.xxhash64(*COLUMNS), F.lit(2**62))
+    return (
+        docs.select(*COLUMNS)
+        .join(shared, F.col("doc_id").eqNullSafe(F.col("shared_id")), "left")
+        .withColumn("key", F.when(F.col("shared"), content).otherwise(F.col("doc_id")))
+        .drop("shared_id")
+    )
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """The documents as the operators take them, with the key as their id."""
+    return keyed.drop("doc_id", "shared").withColumnRenamed("key", "doc_id")
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    keys = dropped.select(F.col("doc_id").alias("key"))
+    return keyed.join(keys, "key", "left_anti").select(*COLUMNS)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules of their language and source."""
-    return _without(docs, judge_quality(docs).where("NOT kept").select("doc_id"))
+    """Drop documents that fail the quality rules of their language and source.
+
+    Every row is judged by its own text, also where ids are missing or shared. Null and
+    empty texts are too short to pass.
+    """
+    keyed = _with_key(docs)
+    return _without(keyed, judge_quality(_by_key(keyed)).where("NOT kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    classes = near_duplicate_classes(docs)
-    return _without(docs, classes.where("doc_id <> class_id").select("doc_id"))
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Rows without an id, or with one that others have too, come before all others. Of rows
+    that are equal in all columns one stays. Texts without words are in no group and stay.
+    """
+    keyed = _with_key(docs)
+    repeated = keyed.where("shared").dropDuplicates(["key"])
+    keyed = keyed.where("shared IS NULL").unionByName(repeated)
+    classes = near_duplicate_classes(_by_key(keyed))
+    return _without(keyed, classes.where("doc_id <> class_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 50 words and more that an earlier document holds too."""
-    kept = remove_repeated_passages(docs, carry=("lang", "source"))
-    return kept.where("text <> ''").withColumn("n_chars", F.length("text")).select(*COLUMNS)
+    """Cut passages of 50 words and more that an earlier document holds too.
+
+    Documents of which nothing is left go. Documents come in the order of their ids; rows
+    without an id, or with one that others have too, come first.
+    """
+    keyed = _by_key(_with_key(docs).withColumn("own_id", F.col("doc_id")))
+    kept = remove_repeated_passages(keyed, carry=("own_id", "lang", "source"))
+    texts = kept.where("text <> ''").withColumn("n_chars", F.length("text").cast("long"))
+    return texts.withColumn("doc_id", F.col("own_id")).select(*COLUMNS)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text."""
+    """Drop documents of which a twentieth or more is benchmark text.
+
+    Every row is judged by its own text, also where ids are missing or shared.
+    """
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without(docs, find_contamination(docs, items).where("contaminated").select("doc_id"))
+    keyed = _with_key(docs)
+    return _without(keyed, find_contamination(_by_key(keyed), items).where("contaminated"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

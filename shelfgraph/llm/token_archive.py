@@ -62,11 +62,20 @@ class WordEncoder:
     #: The first letter behind the Latin ones.
     _LATIN_END = "\u0250"
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, code: str):
+        self.code = code
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.known: dict[bytes, bytes] = {}
+        self.known_parts: dict[str, bytes] = {}
+
+    def _part(self, part: str) -> bytes:
+        ids = self.known_parts.get(part)
+        if ids is None:
+            ids = array(self.code, [token.id for token in self.model.tokenize(part)]).tobytes()
+            self.known_parts[part] = ids
+        return ids
 
     def _parts(self, word: bytes) -> list[str] | None:
         """The parts of a plain word as the merge model reads them."""
@@ -77,9 +86,9 @@ class WordEncoder:
         return ["".join(map(self.letters.__getitem__, word))] if plain else None
 
     def __call__(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, 32 bits each."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
+        """The ids of each word, in the array type ``code``."""
+        if len(self.known) + len(self.known_parts) > REMEMBERED_WORDS:
+            self.known, self.known_parts = {}, {}
         known, rest = self.known, []
         for word in words:
             if word not in known:
@@ -87,42 +96,43 @@ class WordEncoder:
                 if parts is None:
                     rest.append(word)
                 else:
-                    ids = [token.id for part in parts for token in self.model.tokenize(part)]
-                    known[word] = array("I", ids).tobytes()
+                    known[word] = b"".join(map(self._part, parts))
         found = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
-        known.update((word, array("I", x.ids).tobytes()) for word, x in zip(rest, found))
+        known.update((word, array(self.code, x.ids).tobytes()) for word, x in zip(rest, found))
         return [known[word] for word in words]
 
 
-def _encode_texts(texts: pa.Array, encoder: WordEncoder, end: bytes) -> pa.Array:
-    """The ids of each text with ``end`` behind them, put together from those of its words."""
+def _encode_texts(texts: pa.Array, encoder: WordEncoder, end_id: int) -> pa.Array:
+    """The ids of each text with ``end_id`` behind them, put together from those of its words."""
+    end = array(encoder.code, [end_id])
     words = pc.ascii_split_whitespace(texts.fill_null(""))
     ends = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
     coded = words.flatten().dictionary_encode()
-    pieces = encoder(coded.dictionary.cast(pa.binary()).to_pylist()) + [end]
-    sizes = np.array([len(piece) // 4 for piece in pieces])
+    pieces = encoder(coded.dictionary.cast(pa.binary()).to_pylist()) + [end.tobytes()]
+    sizes = np.array([len(piece) // end.itemsize for piece in pieces])
     starts = np.cumsum(sizes) - sizes
-    ids = np.frombuffer(b"".join(pieces), dtype="<u4")
+    ids = np.frombuffer(b"".join(pieces), dtype=encoder.code)
     order = np.insert(coded.indices.to_numpy(), ends, len(pieces) - 1)
     length = sizes[order]
     total = np.concatenate([[0], np.cumsum(length)])
     place = np.repeat(starts[order] - total[:-1], length) + np.arange(total[-1])
-    offsets = np.concatenate([[0], total[ends + np.arange(1, len(ends) + 1)]]) * 4
+    offsets = np.concatenate([[0], total[ends + np.arange(1, len(ends) + 1)]]) * end.itemsize
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(ids[place])]
     return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary())
 
 
-def encode_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``doc_id`` and the ids of ``text`` with ``end_id`` behind them, 32 bits each.
+def encode_ids(docs: DataFrame, tokenizer_path: str, end_id: int, code: str = "I") -> DataFrame:
+    """``doc_id`` and the ids of ``text`` with ``end_id`` behind them.
+
+    Ids take 32 bits each, or 16 with ``code`` ``"H"``.
 
     For byte-level tokenizers that drop white space and end words with a mark: texts are cut
     at white space and each distinct word is encoded once. Null texts count as empty.
     """
     definition = Tokenizer.from_file(tokenizer_path).to_str()
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = WordEncoder(definition, code)
         for batch in batches:
             texts = batch.column("text")
             sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
@@ -132,7 +142,7 @@ def encode_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [
                             batch.column("doc_id").slice(first, last - first),
-                            _encode_texts(texts.slice(first, last - first), encoder, end),
+                            _encode_texts(texts.slice(first, last - first), encoder, end_id),
                         ],
                         names=["doc_id", "ids"],
                     )
@@ -141,13 +151,13 @@ def encode_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, ids binary")
 
 
-def count_ids(tokens: DataFrame) -> np.ndarray:
+def count_ids(tokens: DataFrame, code: str = "I") -> np.ndarray:
     """How often each id occurs; only one row for each id of the vocabulary is collected."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            ids = np.frombuffer(b"".join(byte_texts(batch.column("ids"))), dtype="<u4")
+            ids = np.frombuffer(b"".join(byte_texts(batch.column("ids"))), dtype=code)
             new = np.bincount(ids, minlength=len(total))
             new[: len(total)] += total
             total = new
@@ -171,6 +181,8 @@ def code_lengths(counts: np.ndarray, limit: int = MAX_BITS) -> np.ndarray:
     if len(used) < 2:
         lengths[used] = 1
         return lengths
+    if len(used) > 1 << limit:
+        raise ValueError(f"{len(used)} different ids don't fit codes of {limit} bits")
     used = used[np.argsort(counts[used], kind="stable")]
     coins = counts[used]
     levels, packages = [], coins[:0]
@@ -234,20 +246,20 @@ def unpack(bits: bytes, offsets: np.ndarray, count: int, lengths: np.ndarray) ->
     return out.T.reshape(-1)[:count]
 
 
-def write_archive(tokens: DataFrame, path: str) -> None:
-    """Write ``doc_id`` and ``ids`` (32-bit, little-endian) in ascending order of ``doc_id``.
+def write_archive(tokens: DataFrame, path: str, code: str = "I") -> None:
+    """Write ``doc_id`` and ``ids``, as :func:`encode_ids` gives them, in order of ``doc_id``.
 
     ``path`` must not exist; it gets the folders ``blocks`` and ``code``. Documents are
     dealt to tasks by ranges of their id, so only neighbours meet in a task.
     """
-    lengths = code_lengths(count_ids(tokens))
-    codes = canonical_codes(lengths)
+    lengths = code_lengths(count_ids(tokens, code))
+    codes, width = canonical_codes(lengths), np.dtype(code).itemsize
     spark = tokens.sparkSession
     spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").write.parquet(f"{path}/code")
     id_type = tokens.schema["doc_id"].dataType.simpleString()
 
     def block(doc_ids: list[pa.Array], texts: list[bytes], start: int) -> pa.RecordBatch:
-        ids = np.frombuffer(b"".join(texts), dtype="<u4")
+        ids = np.frombuffer(b"".join(texts), dtype=code)
         bits, offsets = pack(ids, lengths, codes) if len(ids) else (b"", np.zeros(0))
         one = lambda values, kind: pa.array([values], pa.list_(kind))
         docs = pa.concat_arrays(doc_ids)
@@ -256,7 +268,7 @@ def write_archive(tokens: DataFrame, path: str) -> None:
                 "part": pa.array([TaskContext.get().partitionId()], pa.int32()),
                 "start": pa.array([start], pa.int64()),
                 "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
-                "counts": one([len(t) // 4 for t in texts], pa.int64()),
+                "counts": one([len(t) // width for t in texts], pa.int64()),
                 "offsets": one(offsets.astype(np.int64), pa.int64()),
                 "bits": pa.array([bits], pa.binary()),
             }
@@ -268,7 +280,7 @@ def write_archive(tokens: DataFrame, path: str) -> None:
             for row, data in enumerate(byte_texts(batch.column("ids"))):
                 doc_ids.append(batch.column("doc_id").slice(row, 1))
                 texts.append(data)
-                size += len(data) // 4
+                size += len(data) // width
                 if size >= BLOCK_IDS:
                     yield block(doc_ids, texts, start)
                     doc_ids, texts, size, start = [], [], 0, start + size
@@ -324,5 +336,8 @@ def archive_corpus(docs: DataFrame, tokenizer_path: str, end_id: int, path: str)
     Rows with a null id come first; rows that share an id are all kept, in any order.
     An empty table gives an empty archive.
     """
-    write_archive(cut_lineage(encode_ids(docs, tokenizer_path, end_id)), path)
+    # Ids are stored once and shuffled once before they are compressed, in 16 bits if they fit.
+    largest = max(end_id, Tokenizer.from_file(tokenizer_path).get_vocab_size() - 1)
+    code = "H" if largest < 1 << 16 else "I"
+    write_archive(cut_lineage(encode_ids(docs, tokenizer_path, end_id, code)), path, code)
     return read_archive(docs.sparkSession, path)
