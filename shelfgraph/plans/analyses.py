@@ -360,7 +360,7 @@ def louvain_purchase_communities(g: RetailGraph, **options) -> DataFrame:
     edges = g.purchase_projection.select(
         _node_key("src_label", "src_id").alias("src"), _node_key("dst_label", "dst_id").alias("dst"), "weight"
     )
-    members, q = lv.louvain(nodes, edges, **options)
+    members, q = lv.louvain(nodes, edges, **{"move_classes": 4, **options})
     return members.select(
         F.col("node.label").alias("label"),
         F.col("node.id").alias("id"),
