@@ -30,9 +30,9 @@ STRIDE = 256
 #: Ids in a block, unless a single document has more.
 BLOCK_IDS = 1 << 19
 #: Words whose ids a task remembers; then it starts afresh.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 300_000
 #: Bytes of text whose words are encoded together, unless one text has more.
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 23
 
 
 def _byte_letters() -> dict[int, str]:
