@@ -1,5 +1,6 @@
 from collections import defaultdict
 
+from shelfgraph.llm import near_duplicates
 from shelfgraph.llm.near_duplicates import bag, bag_minhash, near_duplicate_classes, similarity
 from shelfgraph.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -67,3 +68,27 @@ def test_near_duplicate_classes_match_all_pairs(spark):
 
 def test_no_documents_have_no_classes(spark):
     assert near_duplicate_classes(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_blocks_link_the_groups_that_all_pairs_link(spark, monkeypatch):
+    """Made-up copies that each lack another passage, so few are close to the typical text."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 50)
+    words = prose(1, 200).split()
+    texts = [" ".join(words[:at] + words[at + 36 :]) for at in range(164)]
+    bags = [near_duplicates.bag(text.encode()) for text in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and near_duplicates.similarity(bags[i], bags[j]) >= 0.8:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    members = [(0, i, int(n.sum()), i) for i, (_, n) in enumerate(bags)]
+    found = near_duplicates._links_by_block(
+        spark.createDataFrame(members, "bucket long, doc_id long, size long, class_id long"),
+        documents(spark, texts).select("doc_id", "text"),
+    ).collect()
+    linked = list(range(len(texts)))
+    for a, b in found:
+        low, high = sorted((linked[a], linked[b]))
+        linked = [low if g == high else g for g in linked]
+    assert linked == group
