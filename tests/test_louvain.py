@@ -78,3 +78,14 @@ def test_resale_communities_reach_louvain_quality(spark, scale):
     assignment = spark.createDataFrame([(r["customer_id"], r["community_id"]) for r in rows], "node string, comm string")
     edge_df = g.resale_projection.selectExpr("src_id AS src", "dst_id AS dst", "CAST(weight AS DOUBLE) AS weight")
     assert modularity(edge_df, assignment) == pytest.approx(rows[0]["modularity"], abs=1e-9)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_purchase_communities_reach_louvain_quality(spark, scale):
+    g = load_graph(spark, scale_dir(scale))
+    nodes = [tuple(r) for r in g.purchase_nodes.select("label", "id").collect()]
+    ends = g.purchase_projection.select("src_label", "src_id", "dst_label", "dst_id", "weight").collect()
+    reference = _sequential_louvain(nodes, [((r[0], r[1]), (r[2], r[3]), r[4]) for r in ends])
+    rows = analyses.louvain_purchase_communities(g).collect()
+    assert sorted((r["label"], r["id"]) for r in rows) == sorted(nodes)
+    assert rows[0]["modularity"] >= reference - 0.02
