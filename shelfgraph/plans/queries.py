@@ -10,10 +10,13 @@ question; the work lives in :mod:`shelfgraph.plans` and
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgraph.operators import basket, profile, projection
-from shelfgraph.plans import analyses, jobs, load, retail
+from shelfgraph.operators.recall import trace_recall as trace_recalled_goods
+from shelfgraph.plans import analyses, jobs, load, reports, retail
 from shelfgraph.plans.graph import EDGE_ENDS, EDGE_TYPES, load_graph
 from shelfgraph.sources.parquet import read_input
 
@@ -252,6 +255,25 @@ def louvain_purchase_communities(spark: SparkSession, base_dir: str) -> DataFram
     return analyses.louvain_purchase_communities(load_graph(spark, base_dir))
 
 
+# ---------------------------------------------------------------- shop reports
+
+
+def waste_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Value consumed, resold and wasted of all goods that expired before the end of 2024."""
+    return reports.waste_report(read_input(spark, base_dir, "purchases"))
+
+
+def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every price of every product with its period, corrected lines at their corrected price."""
+    return reports.price_history(upsert_purchased_edges(spark, base_dir))
+
+
+def trace_recall(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers that goods bought in the first week of 2024 may have reached by any resales."""
+    purchases = read_input(spark, base_dir, "purchases")
+    return trace_recalled_goods(purchases, dt.date(2024, 1, 1), dt.date(2024, 1, 7))
+
+
 # ---------------------------------------------------------------- load, profile and jobs
 
 
