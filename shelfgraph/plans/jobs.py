@@ -7,6 +7,8 @@ report DataFrame. A graph is never written over the folder it was read from.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,7 @@ from pyspark.sql import types as T
 from shelfgraph.operators import basket, profile
 from shelfgraph.operators.changes import table_changes
 from shelfgraph.plans import analyses, load
+from shelfgraph.plans.erasure import without_customers
 from shelfgraph.plans.graph import EDGE_ENDS, EDGE_TYPES, NODE_KEYS, NODE_LABELS, RetailGraph, load_graph
 from shelfgraph.sources.parquet import read_tables, write_tables
 from shelfgraph.storage import new_output_dir
@@ -166,6 +169,21 @@ def write_changes(spark: SparkSession, before_dir: str, after_dir: str, out_dir:
     return spark.read.parquet(paths["changes"])
 
 
+def erase_customers(spark: SparkSession, base_dir: str, customer_ids: Sequence[str] = ("232", "233")) -> DataFrame:
+    """Erasure job: the stored graph without some customers, written to a new folder and verified.
+
+    Returns ``(table_name, removed, row_count)`` for each node and edge table.
+    """
+    stored_dir, erased_dir = (new_output_dir(spark, name) for name in ("graph", "graph-erased"))
+    before = dict(build_property_graph(spark, base_dir, stored_dir).collect())
+    customers = spark.createDataFrame([(i,) for i in customer_ids], "customer_id string")
+    left = without_customers(read_graph(spark, stored_dir), customers)
+    rejects = left.pop("rejected")
+    counts = write_graph(spark, left, rejects, erased_dir)
+    rows = [(name, before[name] - counts[name], counts[name]) for name in GRAPH_TABLES]
+    return spark.createDataFrame(rows, "table_name string, removed bigint, row_count bigint")
+
+
 def graph_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The change log of the second load: what the corrections batch added or changed."""
     stored_dir, merged_dir = (new_output_dir(spark, name) for name in ("graph", "graph-merged"))
@@ -253,58 +271,25 @@ def market_basket_run(spark: SparkSession, base_dir: str, graph_dir: str | None
 # ---------------------------------------------------------------- batch runs
 
 
-def _summary_outputs(g: RetailGraph, spark: SparkSession) -> dict[str, DataFrame]:
-    rejects = load.graph_rejects(g)
-    edges = {**g.edge_tables(), "BOUGHT_TOGETHER": g.bought_together}
-    return {
-        "customer_nodes": g.customers,
-        "product_nodes": g.products,
-        "transaction_nodes": g.transactions,
-        "location_nodes": g.location_nodes,
-        "purchased_edges": g.purchased,
-        "consumed_edges": g.consumed,
-        "sold_to_edges": g.sold_to,
-        "located_at_edges": g.located_at,
-        "bought_together_edges": g.bought_together,
-        "rejected_rows": load.rejected_counts(rejects),
-        "edge_counts": profile.edge_counts(spark, edges, EDGE_TYPES),
-        "top_pairs": g.top_pairs,
-        "same_category_pairs": basket.same_category_pairs(g.bought_together, g.products),
-        "schema_graph": profile.schema_graph(edges, EDGE_ENDS),
-        "node_properties": profile.node_properties(g.node_tables()),
-    }
-
+STORED_OUTPUTS = {
+    "customer_nodes": "Customer",
+    "product_nodes": "Product",
+    "transaction_nodes": "Transaction",
+    "location_nodes": "Location",
+    "purchased_edges": "PURCHASED",
+    "consumed_edges": "CONSUMED",
+    "sold_to_edges": "SOLD_TO",
+    "located_at_edges": "LOCATED_AT",
+}
 
-def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole batch run: build, analyse, profile; write every output; count rows.
-
-    Analyses run one after another and any failure fails the run. Returns
-    ``(output, row_count)`` read from the written tables.
-    """
-    g = load_graph(spark, base_dir)
-    out_dir = new_output_dir(spark, "run")
-    outputs = _summary_outputs(g, spark)
-    counts = {}
-    for name, df in outputs.items():
-        df.write.parquet(f"{out_dir}/{name}")
-        counts[name] = spark.read.parquet(f"{out_dir}/{name}").count()
-    for name, build in (
-        ("shortest_path", analyses.shortest_path),
-        ("pagerank", analyses.pagerank_top_products),
-        ("louvain", analyses.louvain),
-        ("node_similarity", analyses.node_similarity),
-        ("adamic_adar", analyses.adamic_adar),
-        ("nearest_customers", analyses.nearest_customers),
-    ):
-        build(g).write.parquet(f"{out_dir}/{name}")
-        counts[name] = spark.read.parquet(f"{out_dir}/{name}").count()
-    order = [
-        "customer_nodes", "product_nodes", "transaction_nodes", "location_nodes", "purchased_edges",
-        "consumed_edges", "sold_to_edges", "located_at_edges", "bought_together_edges", "rejected_rows",
-        "edge_counts", "top_pairs", "same_category_pairs", "shortest_path", "pagerank", "louvain",
-        "node_similarity", "adamic_adar", "nearest_customers", "schema_graph", "node_properties",
-    ]
-    return _report(spark, {n: counts[n] for n in order}, "output")
+ANALYSES = {
+    "shortest_path": analyses.shortest_path,
+    "pagerank": analyses.pagerank_top_products,
+    "louvain": analyses.louvain,
+    "node_similarity": analyses.node_similarity,
+    "adamic_adar": analyses.adamic_adar,
+    "nearest_customers": analyses.nearest_customers,
+}
 
 
 def stored_graph(spark: SparkSession, graph_dir: str, base_dir: str) -> RetailGraph:
@@ -312,6 +297,48 @@ def stored_graph(spark: SparkSession, graph_dir: str, base_dir: str) -> RetailGr
     return load_graph(spark, base_dir).with_tables(read_graph(spark, graph_dir, GRAPH_TABLES))
 
 
+def _write_analyses(g: RetailGraph, out_dir: str) -> dict[str, DataFrame]:
+    """Run the analyses one after another and write each; any failure fails the job."""
+    spark = g.purchases.sparkSession
+    written = {}
+    for name, analyse in ANALYSES.items():
+        paths = write_tables({name: analyse(g)}, out_dir)
+        written[name] = spark.read.parquet(paths[name])
+    return written
+
+
+def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole batch run: build, analyse, profile; write every output; count rows.
+
+    The graph is derived from the purchases once. Everything after it reads the written
+    nodes, edges and top pairs. Returns ``(output, row_count)`` of the written tables.
+    """
+    graph_dir, out_dir = new_output_dir(spark, "graph"), new_output_dir(spark, "run")
+    stored = dict(build_property_graph(spark, base_dir, graph_dir).collect())
+    g = stored_graph(spark, graph_dir, base_dir)
+    paths = write_tables({"top_pairs": g.top_pairs}, out_dir)
+    top = spark.read.parquet(paths["top_pairs"])
+    bought_together = add_bought_together(spark, g.with_tables({"top_pairs": top}), graph_dir)
+    g.with_tables({"BOUGHT_TOGETHER": bought_together})
+    edges = g.edge_tables(with_bought_together=True)
+    reports = {
+        "rejected_rows": load.rejected_counts(read_graph(spark, graph_dir, ["rejected"])["rejected"]),
+        "edge_counts": profile.edge_counts(spark, edges, EDGE_TYPES),
+        "same_category_pairs": basket.same_category_pairs(bought_together, g.products),
+        "schema_graph": profile.schema_graph(edges, EDGE_ENDS),
+        "node_properties": profile.node_properties(g.node_tables()),
+    }
+    paths = write_tables(reports, out_dir)
+    written = {
+        "bought_together_edges": bought_together,
+        "top_pairs": top,
+        **{name: spark.read.parquet(path) for name, path in paths.items()},
+        **_write_analyses(g, out_dir),
+    }
+    counts = {name: stored[table] for name, table in STORED_OUTPUTS.items()}
+    return _report(spark, counts | {name: df.count() for name, df in written.items()}, "output")
+
+
 def analytics_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The analytics job over the stored graph, one report row per analysis.
 
@@ -323,18 +350,8 @@ def analytics_run(spark: SparkSession, base_dir: str) -> DataFrame:
     graph_dir = new_output_dir(spark, "graph")
     build_property_graph(spark, base_dir, graph_dir).collect()
     g = stored_graph(spark, graph_dir, base_dir)
-    out_dir = new_output_dir(spark, "analytics")
     rows = []
-    for name, build in (
-        ("shortest_path", analyses.shortest_path),
-        ("pagerank", analyses.pagerank_top_products),
-        ("louvain", analyses.louvain),
-        ("node_similarity", analyses.node_similarity),
-        ("adamic_adar", analyses.adamic_adar),
-        ("nearest_customers", analyses.nearest_customers),
-    ):
-        build(g).write.parquet(f"{out_dir}/{name}")
-        written = spark.read.parquet(f"{out_dir}/{name}")
+    for name, written in _write_analyses(g, new_output_dir(spark, "analytics")).items():
         first = written.first()
         rows.append((name, written.count(), None if first is None else str(first.asDict())))
     return spark.createDataFrame(

@@ -326,6 +326,10 @@ def graph_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.graph_changes(spark, base_dir)
 
 
+def erase_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.erase_customers(spark, base_dir)
+
+
 def graph_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.graph_roundtrip(spark, base_dir)
 

@@ -5,7 +5,8 @@ import json
 
 import pytest
 
-from shelfgraph.plans import jobs
+from shelfgraph.plans import jobs, queries
+from shelfgraph.plans.erasure import without_customers
 from tests import fixture
 
 
@@ -107,3 +108,37 @@ def test_an_empty_graph_is_written_and_verified(spark, folder, tmp_path):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{empty}/{name}.parquet")
     report = jobs.build_property_graph(spark, empty, str(tmp_path / "graph")).collect()
     assert {r.row_count for r in report} == {0}
+
+
+def test_erased_customers_leave_nothing_behind(spark, folder):
+    # Customer 4 bought two products, passed both on, took bread from customer 3 and lives in one place.
+    report = {r.table_name: (r.removed, r.row_count) for r in jobs.erase_customers(spark, folder, ["4", "nobody"]).collect()}
+    removed = {"Customer": 1, "Transaction": 2, "PURCHASED": 2, "CONSUMED": 2, "SOLD_TO": 3, "LOCATED_AT": 1}
+    assert report == {
+        name: (removed.get(name, 0), n - removed.get(name, 0)) for name, n in COUNTS.items() if name != "rejected"
+    }
+
+
+def test_rejected_rows_of_erased_customers_go_too(spark, graph):
+    path, _ = graph
+    tables = jobs.read_graph(spark, path)
+    left = without_customers(tables, spark.createDataFrame([("8",)], "customer_id string"))
+    assert tables["rejected"].count() == 1 and left["rejected"].count() == 0
+    assert left["rejected"].columns == tables["rejected"].columns
+
+
+def test_run_summary_counts_what_each_query_returns(spark, folder):
+    report = dict(jobs.run_summary(spark, folder).collect())
+    for output, rows in report.items():
+        if output not in jobs.ANALYSES:
+            assert rows == getattr(queries, output)(spark, folder).count(), output
+    assert (report["louvain"], report["shortest_path"]) == (COUNTS["Customer"], 0)
+    assert len(report) == 21
+
+
+def test_analytics_run_reports_every_analysis(spark, folder):
+    report = {r.analysis: r for r in jobs.analytics_run(spark, folder).collect()}
+    assert list(report) == list(jobs.ANALYSES)
+    assert report["pagerank"].row_count == COUNTS["Product"]
+    assert "product_id" in report["pagerank"].headline
+    assert (report["shortest_path"].row_count, report["shortest_path"].headline) == (0, None)
