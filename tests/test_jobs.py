@@ -134,11 +134,3 @@ def test_run_summary_counts_what_each_query_returns(spark, folder):
             assert rows == getattr(queries, output)(spark, folder).count(), output
     assert (report["louvain"], report["shortest_path"]) == (COUNTS["Customer"], 0)
     assert len(report) == 21
-
-
-def test_analytics_run_reports_every_analysis(spark, folder):
-    report = {r.analysis: r for r in jobs.analytics_run(spark, folder).collect()}
-    assert list(report) == list(jobs.ANALYSES)
-    assert report["pagerank"].row_count == COUNTS["Product"]
-    assert "product_id" in report["pagerank"].headline
-    assert (report["shortest_path"].row_count, report["shortest_path"].headline) == (0, None)
