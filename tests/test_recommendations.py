@@ -127,3 +127,13 @@ def test_threshold_must_be_a_positive_share(spark):
         sn.similar_pairs(sets, "0")
     # Only nodes with equal neighbours are similar at 1; customers 1 to 5 differ in theirs.
     assert sn.similar_pairs(sets, "1").count() == 0
+
+
+def test_candidates_are_scored_where_their_customer_is(spark, capsys):
+    found = analyses.recommend_products(fixture.graph(spark))
+    capsys.readouterr()
+    found.explain()
+    later, plan = capsys.readouterr().out.split("Generate explode", 1)
+    assert "hashpartitioning(customer_id" in plan
+    # Operators that run after the lists are taken apart come first in a plan.
+    assert "hashpartitioning(customer_id" not in later
