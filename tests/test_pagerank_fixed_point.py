@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from shelfgraph.operators import pagerank as pr
 from shelfgraph.plans import analyses
 from shelfgraph.plans.graph import load_graph
 from tests.support import scale_dir
@@ -24,3 +25,19 @@ def test_fixed_point_within_a_tenth_of_a_percent(spark):
     assert len(got) == n
     for node, i in index.items():
         assert got[node] == pytest.approx(exact[i], rel=1e-3)
+
+
+def test_fixed_point_in_few_rounds(spark, monkeypatch):
+    """A star with a tail and a loop, over several groups of nodes, needs under 40 rounds."""
+    monkeypatch.setattr(pr, "EDGES_PER_SLOT", 3)
+    pairs = [(0, i, 1 + i % 3) for i in range(1, 12)] + [(11, 12, 2), (12, 13, 1)]
+    weights = np.zeros((14, 14))
+    for a, b, w in pairs:
+        weights[a, b] = weights[b, a] = w
+    weights[13, 13] = 2
+    rows = [("N", str(a), "N", str(b), int(weights[a, b])) for a, b in zip(*weights.nonzero())]
+    edges = spark.createDataFrame(rows, "src_label string, src_id string, dst_label string, dst_id string, weight long")
+    nodes = spark.createDataFrame([("N", str(i)) for i in range(14)], "label string, id string")
+    exact = np.linalg.solve(np.eye(14) - 0.85 * (weights / weights.sum(axis=1)[:, None]).T, np.full(14, 0.15))
+    scores = pr.pagerank(nodes, edges, tolerance=1e-7, max_iterations=40).collect()
+    assert {row["id"]: row["score"] for row in scores} == pytest.approx({str(i): exact[i] for i in range(14)}, rel=1e-6)
