@@ -18,37 +18,26 @@ from pyspark.sql import functions as F
 LABELED = ["src_label", "src_id", "dst_label", "dst_id"]
 
 
-def undirected(
-    edges: DataFrame, src_label: str, src_col: str, dst_label: str, dst_col: str
-) -> DataFrame:
-    """Both directions of a typed edge table, one row per original edge each way."""
-    fwd = edges.select(
-        F.lit(src_label).alias("src_label"),
-        F.col(src_col).alias("src_id"),
-        F.lit(dst_label).alias("dst_label"),
-        F.col(dst_col).alias("dst_id"),
-    )
-    back = edges.select(
-        F.lit(dst_label).alias("src_label"),
-        F.col(dst_col).alias("src_id"),
-        F.lit(src_label).alias("dst_label"),
-        F.col(src_col).alias("dst_id"),
-    )
-    return fwd.unionByName(back)
-
-
 def project(parts: Sequence[tuple[DataFrame, str, str, str, str]]) -> DataFrame:
     """Undirected weighted projection of several typed edge tables.
 
     ``parts`` holds ``(edges, src_label, src_col, dst_label, dst_col)`` tuples.
-    Returns ``(src_label, src_id, dst_label, dst_id, weight)``; the count of
-    parallel edges is partially aggregated before the shuffle.
+    Returns ``(src_label, src_id, dst_label, dst_id, weight)``. Parallel edges are counted in
+    one direction, partially before the shuffle, and get their other direction after it.
     """
-    both = None
-    for part in parts:
-        u = undirected(*part)
-        both = u if both is None else both.unionByName(u)
-    return both.groupBy(*LABELED).agg(F.count("*").alias("weight"))
+    pairs = None
+    for edges, src_label, src_col, dst_label, dst_col in parts:
+        src = F.struct(F.lit(src_label).alias("label"), F.col(src_col).alias("id"))
+        dst = F.struct(F.lit(dst_label).alias("label"), F.col(dst_col).alias("id"))
+        ends = edges.select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b"))
+        part = ends.select(*[F.col(end).alias(name) for end, name in zip(("a.label", "a.id", "b.label", "b.id"), LABELED)])
+        pairs = part if pairs is None else pairs.unionByName(part)
+    counted = pairs.groupBy(*LABELED).agg(F.count("*").alias("weight"))
+    loop = F.col("src_label").eqNullSafe(F.col("dst_label")) & F.col("src_id").eqNullSafe(F.col("dst_id"))
+    back = [F.col(c).alias(name) for c, name in zip((*LABELED[2:], *LABELED[:2]), LABELED)]
+    twice = F.struct(*LABELED, (2 * F.col("weight")).alias("weight"))
+    both = F.array(F.struct(*LABELED, "weight"), F.struct(*back, "weight"))
+    return counted.select(F.explode(F.when(loop, F.array(twice)).otherwise(both)).alias("edge")).select("edge.*")
 
 
 def project_purchase_graph(purchased: DataFrame) -> DataFrame:
