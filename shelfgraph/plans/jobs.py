@@ -54,18 +54,19 @@ def verify_graph(tables: dict[str, DataFrame]) -> dict[str, int]:
     counts = {}
     for name, df in tables.items():
         key = _identity(name)
-        stats = df.agg(F.count("*").alias("n"), F.count_distinct(F.struct(*key)).alias("keys")).first()
-        if stats["n"] != stats["keys"]:
-            raise LoadVerificationError(f"{name}: {stats['n']} rows but {stats['keys']} distinct keys")
-        counts[name] = int(stats["n"])
+        rows, hashes = df.agg(F.count("*"), F.count_distinct(F.xxhash64(*key))).first()
+        # As many hashes as rows prove that no key repeats. With fewer, the long keys themselves are compared.
+        keys = rows if hashes == rows else df.select(*key).distinct().count()
+        if rows != keys:
+            raise LoadVerificationError(f"{name}: {rows} rows but {keys} distinct keys")
+        counts[name] = int(rows)
     for etype in ("PURCHASED", "CONSUMED", "SOLD_TO", "LOCATED_AT"):
         if etype not in tables:
             continue
         src_label, src_col, dst_label, dst_col = EDGE_ENDS[etype]
         for label, col in ((src_label, src_col), (dst_label, dst_col)):
             nodes = tables[label].select(F.col(NODE_KEYS[label]).alias(col))
-            dangling = tables[etype].join(nodes, col, "left_anti").limit(1).count()
-            if dangling:
+            if not tables[etype].select(col).distinct().join(nodes, col, "left_anti").isEmpty():
                 raise LoadVerificationError(f"{etype}: an edge has no {label} node at {col}")
     return counts
 
@@ -128,7 +129,8 @@ def apply_batch(
 def _same_rows(a: DataFrame, b: DataFrame) -> bool:
     if [(f.name, f.dataType) for f in a.schema] != [(f.name, f.dataType) for f in b.schema]:
         return False
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    sides = a.withColumn("_side", F.lit(1)).union(b.withColumn("_side", F.lit(-1)))
+    return sides.groupBy(*a.columns).agg(F.sum("_side").alias("_more")).filter("_more <> 0").isEmpty()
 
 
 def apply_purchase_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
