@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+from shelfgraph.operators import louvain as lv
 from shelfgraph.operators.louvain import modularity
 from shelfgraph.plans import analyses
 from shelfgraph.plans.graph import load_graph
@@ -89,3 +90,20 @@ def test_purchase_communities_reach_louvain_quality(spark, scale):
     rows = analyses.louvain_purchase_communities(g).collect()
     assert sorted((r["label"], r["id"]) for r in rows) == sorted(nodes)
     assert rows[0]["modularity"] >= reference - 0.02
+
+
+def test_communities_found_with_edges_in_many_groups(spark, monkeypatch):
+    """Made-up circles of friends, each linked to the next by one edge, and somebody alone."""
+    monkeypatch.setattr(lv, "EDGES_PER_GROUP", 7)
+    circles = [[f"{circle}{i}" for i in range(5)] for circle in "abcdef"]
+    pairs = [(a, b) for circle in circles for a in circle for b in circle if a < b]
+    pairs += [(one[0], other[1]) for one, other in zip(circles, circles[1:])]
+    rows = [("P", a, "P", b, 1) for pair in pairs for a, b in (pair, pair[::-1])]
+    edges = spark.createDataFrame(rows, "src_label string, src_id string, dst_label string, dst_id string, weight long")
+    people = [name for circle in circles for name in circle] + ["z"]
+    found, q = lv.louvain(spark.createDataFrame([("P", name) for name in people], "label string, id string"), edges)
+    expected = {(name, circle[0], 5) for circle in circles for name in circle} | {("z", "z", 1)}
+    assert {(r["id"], r["community"]["id"], r["size"]) for r in found.collect()} == expected
+    inside, total = 6 * 20, len(rows)
+    ends = [20 + (i > 0) + (i < 5) for i in range(6)]
+    assert q == pytest.approx(inside / total - sum((d / total) ** 2 for d in ends))
